@@ -109,7 +109,7 @@ def ingest_price_history(spark: SparkSession, data_dir: str, out_dir: str | None
     Each write replaces its folder, so a rerun after a stop leaves exactly one
     copy of every row. Returns the clean table as stored.
     """
-    out = job_dir(spark, "ingest_price_history", out_dir)
+    out = job_dir(spark, "ingest_price_history", out_dir, data_dir)
     raw = read_history_raw(spark, table_path(data_dir, HISTORY_TABLE))
     reason = (
         F.when(F.col("symbol").isNull() & F.col("obs_ts").isNull(), F.lit("null symbol and obs_ts"))

@@ -47,7 +47,7 @@ def ingest_metrics_sheet(spark: SparkSession, data_dir: str, out_dir: str | None
     null number and are also written to ``<out>/quarantine``. Returns the
     stored ``<out>/metrics`` table.
     """
-    out = job_dir(spark, "ingest_metrics_sheet", out_dir)
+    out = job_dir(spark, "ingest_metrics_sheet", out_dir, data_dir)
     typed = typed_metrics(sheet_rows(spark, data_dir)).where(F.col("symbol").isNotNull())
     write_table(typed.where(F.col("_bad")).drop("_bad"), f"{out}/quarantine")
     return write_table(typed.drop("_bad"), f"{out}/metrics")

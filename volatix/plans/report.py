@@ -70,13 +70,13 @@ def snapshot_history_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Main report: snapshot features beside the history profile, every missing or
     infinite number zeroed, written to ``<out>/report`` (a rerun replaces it)."""
-    out = job_dir(spark, "volatility_report", out_dir)
+    out = job_dir(spark, "volatility_report", out_dir, data_dir)
     return write_table(volatility_report_rows(spark, data_dir), f"{out}/report")
 
 
 def export_volatility_report_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the report as CSV with a header and return the files read back."""
-    out = job_dir(spark, "export_volatility_report_csv", out_dir)
+    out = job_dir(spark, "export_volatility_report_csv", out_dir, data_dir)
     report = volatility_report_rows(spark, data_dir)
     write_csv(report, f"{out}/csv")
     return read_csv(spark, f"{out}/csv", report.schema)
@@ -127,7 +127,7 @@ def model_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_model_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble and write the labelled model table to ``<out>/model_table``."""
-    out = job_dir(spark, "build_model_table", out_dir)
+    out = job_dir(spark, "build_model_table", out_dir, data_dir)
     return write_table(model_table_rows(spark, data_dir), f"{out}/model_table")
 
 

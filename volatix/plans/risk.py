@@ -16,6 +16,7 @@ in every run.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -34,7 +35,8 @@ from volatix.sources.sinks import write_table
 SEED = 101
 TEST_FRACTION = 0.35
 N_TREES = 500
-MAX_DEPTH = 10
+MAX_DEPTH = 8
+MAX_MEMORY_MB = 1024
 TRAIN_PARTITIONS = 8
 
 ISSUER_FEATURES = [
@@ -162,6 +164,7 @@ def fit_forest(train: DataFrame, model: RiskModel, settings: Settings) -> Random
         maxDepth=settings.max_depth,
         featureSubsetStrategy=str(per_split),
         seed=settings.seed,
+        maxMemoryInMB=MAX_MEMORY_MB,
     )
     return forest.fit(_assembled(train, model))
 
@@ -179,9 +182,13 @@ def predict(df: DataFrame, fitted: dict[str, RandomForestClassificationModel]) -
 
 
 def train_all(prepared: Prepared, settings: Settings) -> dict[str, RandomForestClassificationModel]:
+    """Fit the three forests concurrently: each fit is a sequence of small
+    jobs, so running them side by side keeps the executors busy."""
     train = _training_rows(prepared.matrix, settings).cache()
     try:
-        return {m.name: fit_forest(train, m, settings) for m in RISK_MODELS}
+        with ThreadPoolExecutor(max_workers=len(RISK_MODELS)) as pool:
+            futures = {m.name: pool.submit(fit_forest, train, m, settings) for m in RISK_MODELS}
+            return {name: f.result() for name, f in futures.items()}
     finally:
         train.unpersist()
 
@@ -213,7 +220,7 @@ SCORE_COLUMNS = ["symbol", "risk_score1", "risk_score2", "risk_score3", "risk_sc
 
 def holdout_split(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """The shared hold-out split (``symbol, held_out``), written with the quarantined symbols."""
-    root = job_dir(spark, "holdout_split", out_dir)
+    root = job_dir(spark, "holdout_split", out_dir, data_dir)
     model_table = write_table(model_table_rows(spark, data_dir), f"{root}/model_table")
     _, split, conflicts = split_model_rows(model_table, seed)
     write_table(conflicts, f"{root}/quarantine")
@@ -222,7 +229,7 @@ def holdout_split(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def risk_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Standardized features (scaled on training rows) and label of every modelled asset."""
-    prepared = prepare(spark, data_dir, job_dir(spark, "risk_feature_matrix", out_dir), Settings())
+    prepared = prepare(spark, data_dir, job_dir(spark, "risk_feature_matrix", out_dir, data_dir), Settings())
     return prepared.matrix
 
 
@@ -231,7 +238,7 @@ def train_risk_models(
 ) -> DataFrame:
     """Fit and save the three forests with their scaling statistics; one summary row per model."""
     settings = settings or Settings()
-    root = job_dir(spark, "risk_models", out_dir)
+    root = job_dir(spark, "risk_models", out_dir, data_dir)
     prepared = prepare(spark, data_dir, root, settings)
     fitted = train_all(prepared, settings)
     save_models(spark, root, fitted, prepared.stats, settings)
@@ -268,7 +275,7 @@ def _scores(spark: SparkSession, data_dir: str, out_dir: str | None, settings: S
 
     Returns (scores, labelled held-out matrix rows)."""
     settings = settings or Settings()
-    root = job_dir(spark, "risk_models", out_dir)
+    root = job_dir(spark, "risk_models", out_dir, data_dir)
     prepared = prepare(spark, data_dir, root, settings)
     fitted = train_all(prepared, settings)
     save_models(spark, root, fitted, prepared.stats, settings)
@@ -285,7 +292,7 @@ def score_asset_risk(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def _single(spark, data_dir, out_dir, settings, model: RiskModel) -> DataFrame:
     settings = settings or Settings()
-    root = job_dir(spark, f"{model.name}_risk", out_dir)
+    root = job_dir(spark, f"{model.name}_risk", out_dir, data_dir)
     prepared = prepare(spark, data_dir, root, settings)
     train = _training_rows(prepared.matrix, settings)
     fitted = fit_forest(train, model, settings)
@@ -314,7 +321,7 @@ def score_asset_risk_as_written(
     """The original scoring quirks: held-out rows scaled by their own statistics
     and the liquidity score replaced by the market score."""
     settings = settings or Settings()
-    root = job_dir(spark, "risk_models_as_written", out_dir)
+    root = job_dir(spark, "risk_models_as_written", out_dir, data_dir)
     prepared = prepare(spark, data_dir, root, settings)
     fitted = train_all(prepared, settings)
     held = prepared.raw.where(F.col("held_out"))
@@ -334,14 +341,14 @@ def score_current_assets(
     ``models_dir`` is a folder written by ``train_risk_models``; without one,
     the models are trained and saved first.
     """
-    root = job_dir(spark, "risk_models", models_dir)
+    root = job_dir(spark, "risk_models", models_dir, data_dir)
     if models_dir is None:
         _scores(spark, data_dir, None, None)
     fitted, stats = load_models(spark, root)
     unique, split, _ = split_model_rows(spark.read.parquet(f"{root}/model_table"))
     matrix = standardize(raw_features(unique, split), stats)
     out = predict(matrix, fitted).select("symbol", "held_out", *SCORE_COLUMNS[1:])
-    return write_table(out, f"{job_dir(spark, 'score_current_assets', out_dir)}/scores")
+    return write_table(out, f"{job_dir(spark, 'score_current_assets', out_dir, data_dir)}/scores")
 
 
 def _labelled_scores(spark, data_dir, out_dir=None) -> tuple[DataFrame, DataFrame]:

@@ -132,7 +132,7 @@ def ingest_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = No
     included, goes to ``<out>/snapshot``. Reruns replace both tables.
     Returns the clean table as stored.
     """
-    out = job_dir(spark, "ingest_snapshot", out_dir)
+    out = job_dir(spark, "ingest_snapshot", out_dir, data_dir)
     raw = read_snapshot_raw(spark, table_path(data_dir, SNAPSHOT_TABLE))
     write_table(raw.where(F.col("symbol").isNull()).withColumn("reason", F.lit("null symbol")), f"{out}/quarantine")
     return write_table(raw.where(F.col("symbol").isNotNull()), f"{out}/snapshot")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -11,11 +12,14 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_CONF = "volatix.output.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "volatix") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "volatix", driver_memory: str = "16g"
+) -> SparkSession:
     """A session with the settings the jobs assume: UTC, AQE on, UI off."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -55,11 +59,15 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/volatix"
 
 
-def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """The folder a job writes to: ``out_dir`` if given, else ``<output_root>/<job>``."""
+def job_dir(spark: SparkSession, job: str, out_dir: str | None = None, data_dir: str | None = None) -> str:
+    """The folder a job writes to: ``out_dir`` if given, else
+    ``<output_root>/<job>/<input key>``, where the input key is a short hash of
+    ``data_dir`` -- so stateful jobs (streams, merges) over different inputs
+    never share progress or tables."""
     if out_dir:
         return out_dir.rstrip("/")
-    return f"{output_root(spark)}/{job}"
+    key = hashlib.sha1((data_dir or "").rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{output_root(spark)}/{job}/{key}"
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:
