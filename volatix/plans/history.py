@@ -16,6 +16,7 @@ from volatix.functions.numeric import is_finite, safe_divide
 from volatix.functions.volatility import utc_date
 from volatix.operators.latest import latest_per_key
 from volatix.operators.positions import top_k_in_order
+from volatix.plans import sql_views as _q
 from volatix.operators.rolling import CHUNK, rolling_stddev, sequence_chunks, time_chunks
 from volatix.session import job_dir, table_path
 from volatix.sources.readers import HISTORY_TABLE, read_history, read_history_raw
@@ -319,3 +320,93 @@ def approx_percent_sd_quantiles(spark: SparkSession, data_dir: str, accuracy: in
     prof = history_profile(spark, data_dir).select("percent_sd", "value_volatility_score")
     long = prof.unpivot([], ["percent_sd", "value_volatility_score"], "measure", "value").where(is_finite("value"))
     return _quantile_rows(long, "measure", accuracy)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return
+# --------------------------------------------------------------------------
+
+_PROFILE_SELECT = "SELECT symbol, std_dev, max_value, min_value, avg_value, percent_sd, value_volatility_score FROM profile"
+
+INGEST_PRICE_HISTORY_SQL = _q.with_ctes(_q.HIST_CTE, body="SELECT symbol, obs_ts, value, ingested_at, seq FROM hist_k")
+
+DEDUPE_PRICE_HISTORY_SQL = _q.with_ctes(
+    _q.HIST_CTE, _q.DEDUPE_CTE, body="SELECT symbol, obs_ts, value, ingested_at, seq, n_versions FROM dedupe"
+)
+
+ROLLING_PRICE_STDDEV_SQL = _q.with_ctes(
+    _q.HIST_CTE, _q.ROLLED_CTE, body="SELECT symbol, obs_ts, seq, value, rolling_std, window_rows FROM rolled"
+)
+
+HISTORY_PROFILE_SQL = _q.with_ctes(_q.HIST_CTE, _q.ROLLED_CTE, _q.PROFILE_CTE, body=_PROFILE_SELECT)
+
+HISTORY_PROFILE_FILE_ORDER_SQL = _q.with_ctes(
+    _q.HIST_CTE,
+    "g AS (SELECT symbol, obs_ts, value, CASE WHEN count(value) OVER w = 10 THEN stddev_pop(value) OVER w END AS rolling_std "
+    "FROM hist WINDOW w AS (ORDER BY seq ROWS BETWEEN 9 PRECEDING AND CURRENT ROW))",
+    "rolled AS (SELECT * FROM g WHERE symbol IS NOT NULL AND obs_ts IS NOT NULL)",
+    _q.PROFILE_CTE,
+    body=_PROFILE_SELECT,
+)
+
+HISTORY_COVERAGE_SQL = _q.with_ctes(
+    _q.HIST_CTE,
+    _q.ROLLED_CTE,
+    body="SELECT symbol, min(obs_ts) AS first_obs_ts, max(obs_ts) AS last_obs_ts, CAST(count(*) AS BIGINT) AS n_rows, "
+    "CAST(count(DISTINCT obs_ts) AS BIGINT) AS n_times, CAST(count(*) - count(value) AS BIGINT) AS n_null_values, "
+    "CAST(count(rolling_std) AS BIGINT) AS complete_windows FROM rolled GROUP BY symbol",
+)
+
+_UTC_DATE = "CAST(timezone('UTC', obs_ts) AS DATE)"
+
+DAILY_CLOSE_HISTORY_SQL = _q.with_ctes(
+    _q.HIST_CTE,
+    _q.DEDUPE_CTE,
+    f"d AS (SELECT symbol, obs_ts, value, {_UTC_DATE} AS obs_date FROM dedupe WHERE value IS NOT NULL)",
+    body="SELECT symbol, obs_date, arg_min(value, obs_ts) AS open, max(value) AS high, min(value) AS low, "
+    "arg_max(value, obs_ts) AS close, CAST(count(*) AS BIGINT) AS n_obs FROM d GROUP BY symbol, obs_date",
+)
+
+HISTORY_MAX_DRAWDOWN_SQL = _q.with_ctes(
+    _q.HIST_CTE,
+    _q.DEDUPE_CTE,
+    "k AS (SELECT symbol, obs_ts, value FROM dedupe WHERE value > 0)",
+    "r AS (SELECT *, max(struct_pack(v := value, t := -epoch_us(obs_ts), ts := obs_ts)) OVER (PARTITION BY symbol ORDER BY obs_ts "
+    "ROWS UNBOUNDED PRECEDING) AS hi FROM k)",
+    "p AS (SELECT symbol, obs_ts, value / hi.v - 1 AS dd, hi.ts AS peak_ts FROM r)",
+    body="SELECT symbol, arg_min(dd, (dd, obs_ts)) AS max_drawdown, arg_min(peak_ts, (dd, obs_ts)) AS peak_ts, "
+    "arg_min(obs_ts, (dd, obs_ts)) AS trough_ts FROM p GROUP BY symbol",
+)
+
+HISTORY_GAPS_SQL = _q.with_ctes(
+    _q.HIST_CTE,
+    f"d AS (SELECT DISTINCT symbol, {_UTC_DATE} AS d FROM hist_k)",
+    "g AS (SELECT symbol, d, date_diff('day', lag(d) OVER (PARTITION BY symbol ORDER BY d), d) - 1 AS gap FROM d)",
+    body="SELECT symbol, min(d) AS first_date, max(d) AS last_date, CAST(count(*) AS INTEGER) AS days_observed, "
+    "CAST(date_diff('day', min(d), max(d)) + 1 - count(*) AS INTEGER) AS days_missing, "
+    "CAST(COALESCE(max(gap), 0) AS INTEGER) AS longest_gap_days FROM g GROUP BY symbol",
+)
+
+LATE_ARRIVALS_REPORT_SQL = _q.with_ctes(
+    _q.HIST_CTE,
+    "d AS (SELECT symbol, epoch_us(ingested_at) - epoch_us(obs_ts) AS delay FROM hist_k)",
+    body="SELECT symbol, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) FILTER (WHERE delay > 86400000000) AS BIGINT) AS n_late, "
+    "CAST(floor(max(delay) / 1000000) AS BIGINT) AS max_delay_seconds FROM d GROUP BY symbol "
+    "HAVING count(*) FILTER (WHERE delay > 86400000000) > 0",
+)
+
+RESTATED_OBSERVATIONS_SQL = _q.with_ctes(
+    _q.HIST_CTE,
+    body="SELECT symbol, obs_ts, CAST(count(DISTINCT seq) AS BIGINT) AS n_versions, "
+    "arg_min_null(value, (ingested_at, seq)) AS first_value, arg_max_null(value, (ingested_at, seq)) AS last_value "
+    "FROM hist_k GROUP BY symbol, obs_ts HAVING count(DISTINCT seq) > 1",
+)
+
+TOP_VOLATILE_ASSETS_SQL = _q.with_ctes(
+    _q.HIST_CTE,
+    _q.ROLLED_CTE,
+    _q.PROFILE_CTE,
+    body="SELECT CAST(row_number() OVER (ORDER BY percent_sd DESC, symbol) AS INTEGER) AS position, symbol, percent_sd, "
+    f"value_volatility_score, avg_value FROM profile WHERE {_q.finite('percent_sd')} "
+    "ORDER BY percent_sd DESC, symbol LIMIT 20",
+)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from volatix.plans import sql_views as _q
+from volatix.plans.history import DEDUPE_PRICE_HISTORY_SQL
 from volatix.session import job_dir
 from volatix.sources.readers import read_history, read_snapshot
 from volatix.sources.schemas import HISTORY_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
@@ -144,3 +146,18 @@ def upsert_snapshot_current(
         later = snapshot_versions(snap.where(F.col("captured_at") >= cut))
         table.commit(upsert_snapshot_versions(table.read(), later), "run-2")
     return current_snapshot_view(table.read())
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB): the merged tables equal the whole-table results
+# --------------------------------------------------------------------------
+
+MERGE_HISTORY_INCREMENT_SQL = DEDUPE_PRICE_HISTORY_SQL
+
+UPSERT_SNAPSHOT_CURRENT_SQL = _q.with_ctes(
+    _q.SNAP_CTE,
+    "d AS (SELECT DISTINCT * FROM snap_k)",
+    "r AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY captured_at DESC) AS rn, "
+    "count(*) OVER (PARTITION BY symbol) AS n_captures FROM d)",
+    body="SELECT " + ", ".join(CURRENT_SNAPSHOT_COLUMNS) + " FROM r WHERE rn = 1",
+)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volatix.functions.numeric import is_missing_token, sheet_number, sheet_number_unparseable
+from volatix.plans import sql_views as _q
 from volatix.session import job_dir, table_path
 from volatix.sources.readers import METRICS_TABLE, read_metrics_sheet
 from volatix.sources.sinks import write_table
@@ -67,3 +68,18 @@ def metrics_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("_cell"),
     ).select("id", "symbol", "_cell.column_name", "_cell.raw_text")
     return cells.where(sheet_number_unparseable("raw_text"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return
+# --------------------------------------------------------------------------
+
+INGEST_METRICS_SHEET_SQL = _q.with_ctes(_q.METRICS_CTE, body="SELECT id, name, symbol, sharpe_ratio, mdd FROM metrics")
+
+METRICS_PARSE_ERRORS_SQL = _q.with_ctes(
+    _q.METRICS_CTE,
+    body=f"SELECT _c0 AS id, NULLIF(_c3, '') AS symbol, 'sharpe_ratio' AS column_name, _c17 AS raw_text FROM sheet "
+    f"WHERE {_q.unparseable('_c17')} UNION ALL "
+    f"SELECT _c0 AS id, NULLIF(_c3, '') AS symbol, 'mdd' AS column_name, _c21 AS raw_text FROM sheet "
+    f"WHERE {_q.unparseable('_c21')}",
+)

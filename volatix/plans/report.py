@@ -11,6 +11,8 @@ from volatix.operators.latest import latest_per_key
 from volatix.plans.history import PROFILE_COLUMNS, daily_closes, dedupe_history, history_profile
 from volatix.plans.metrics import metrics_table
 from volatix.plans.snapshot import current_snapshot, encode_categories, features_from_snapshot, with_volatility_labels
+from volatix.plans import sql_views as _q
+from volatix.plans.snapshot import SNAPSHOT_FEATURES_BODY as _SNAPSHOT_FEATURES_BODY
 from volatix.session import job_dir
 from volatix.sources.readers import read_history, read_snapshot
 from volatix.sources.schemas import CATEGORY_COLUMNS, SNAPSHOT_DOUBLE_COLUMNS
@@ -145,3 +147,79 @@ def snapshot_price_check(spark: SparkSession, data_dir: str, threshold: float =
     return joined.select("symbol", "price_usd", "last_close", "last_obs_date", rel.alias("rel_diff")).withColumn(
         "mismatch", F.coalesce(F.col("rel_diff") > F.lit(threshold), F.lit(False))
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return
+# --------------------------------------------------------------------------
+
+_FEATURES_CTE = "features AS (" + _SNAPSHOT_FEATURES_BODY + ")"
+_BASE = (_q.SNAP_CTE, _q.LABELS_CTE, _q.DICT_CTE, _FEATURES_CTE, _q.HIST_CTE, _q.ROLLED_CTE, _q.PROFILE_CTE)
+_JOIN_COLS = ", ".join(["p." + c for c in PROFILE_COLUMNS] + ["f." + c for c in FEATURE_COLUMNS])
+_JOINED_CTE = f"joined AS (SELECT {_JOIN_COLS} FROM profile p JOIN features f ON f.symbol = p.symbol)"
+
+SNAPSHOT_HISTORY_JOIN_SQL = _q.with_ctes(*_BASE, _JOINED_CTE, body="SELECT * FROM joined")
+
+
+def _zero(c: str) -> str:
+    if c in ("algorithm", "percent_30_day_change_bin", "avg_volatility"):
+        return f"COALESCE({c}, 0) AS {c}"
+    if c == "symbol":
+        return c
+    return f"CASE WHEN {_q.finite(c)} THEN {c} ELSE 0.0 END AS {c}"
+
+
+VOLATILITY_REPORT_SQL = _q.with_ctes(
+    *_BASE, _JOINED_CTE, body="SELECT " + ", ".join(_zero(c) for c in REPORT_COLUMNS) + " FROM joined"
+)
+EXPORT_VOLATILITY_REPORT_CSV_SQL = VOLATILITY_REPORT_SQL
+
+CATEGORY_VOLATILITY_SUMMARY_SQL = _q.with_ctes(
+    _q.SNAP_CTE,
+    _q.LABELS_CTE,
+    _q.HIST_CTE,
+    _q.ROLLED_CTE,
+    _q.PROFILE_CTE,
+    "j AS (SELECT l.category, l.avg_volatility, p.percent_sd FROM labels l JOIN profile p ON p.symbol = l.symbol)",
+    body="SELECT category, CAST(count(*) AS BIGINT) AS n_rows, "
+    f"avg(CASE WHEN {_q.finite('percent_sd')} THEN percent_sd END) AS mean_percent_sd, "
+    "avg(avg_volatility) AS mean_label, avg(CASE WHEN avg_volatility >= 4 THEN 1.0 ELSE 0.0 END) AS high_share "
+    "FROM j GROUP BY category",
+)
+
+_MODEL_LEFT = (
+    "mleft AS (SELECT s.symbol, "
+    + ", ".join(f"s.{c}" for c in SNAPSHOT_DOUBLE_COLUMNS if not c.startswith("PriceMovement"))
+    + ", "
+    + ", ".join(f"CAST({_q.coded(c)} AS INTEGER) AS {c}" for c in CATEGORY_COLUMNS)
+    + ", s.captured_at, s.available_supply * s.price_btc AS coin_market_cap, s.price_change_30 AS percent_30_day_change, "
+    "s.percent_30_day_change_bin, s.price_change_90, s.price_change_30, s.vola_score_90, s.vola_score_30, "
+    "s.avg_volatility FROM labels s)"
+)
+
+BUILD_MODEL_TABLE_SQL = _q.with_ctes(
+    _q.SNAP_CTE,
+    _q.LABELS_CTE,
+    _q.DICT_CTE,
+    _MODEL_LEFT,
+    _q.HIST_CTE,
+    _q.ROLLED_CTE,
+    _q.PROFILE_CTE,
+    _q.METRICS_CTE,
+    body="SELECT l.*, p.std_dev, p.max_value, p.min_value, p.avg_value, p.percent_sd, p.value_volatility_score, "
+    "m.id, m.name, m.sharpe_ratio, m.mdd FROM mleft l JOIN profile p ON p.symbol = l.symbol "
+    "JOIN metrics m ON m.symbol = l.symbol",
+)
+
+SNAPSHOT_PRICE_CHECK_SQL = _q.with_ctes(
+    _q.SNAP_CTE,
+    _q.HIST_CTE,
+    _q.DEDUPE_CTE,
+    "cur AS (SELECT symbol, arg_max_null(price_usd, captured_at) AS price_usd FROM (SELECT DISTINCT * FROM snap_k) GROUP BY symbol)",
+    "d AS (SELECT symbol, obs_ts, value, CAST(timezone('UTC', obs_ts) AS DATE) AS obs_date FROM dedupe WHERE value IS NOT NULL)",
+    "closes AS (SELECT symbol, obs_date, arg_max(value, obs_ts) AS close FROM d GROUP BY symbol, obs_date)",
+    "last AS (SELECT symbol, arg_max(close, obs_date) AS last_close, max(obs_date) AS last_obs_date FROM closes GROUP BY symbol)",
+    "j AS (SELECT c.symbol, c.price_usd, l.last_close, l.last_obs_date, CASE WHEN c.price_usd IS NULL OR l.last_close = 0 "
+    "THEN NULL ELSE abs(c.price_usd - l.last_close) / l.last_close END AS rel_diff FROM cur c JOIN last l ON l.symbol = c.symbol)",
+    body="SELECT *, COALESCE(rel_diff > 0.1, false) AS mismatch FROM j",
+)

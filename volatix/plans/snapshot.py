@@ -23,6 +23,7 @@ from volatix.operators.encoding import category_dictionary as build_dictionary
 from volatix.operators.encoding import encode_with_dictionary, rank_codes
 from volatix.operators.latest import latest_per_key
 from volatix.operators.positions import number_in_order
+from volatix.plans import sql_views as _q
 from volatix.session import job_dir, table_path
 from volatix.sources.readers import SNAPSHOT_TABLE, read_snapshot, read_snapshot_raw
 from volatix.sources.schemas import CATEGORY_COLUMNS, SNAPSHOT_COLUMNS
@@ -257,3 +258,94 @@ def _whole():
     from pyspark.sql import Window
 
     return Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return
+# --------------------------------------------------------------------------
+
+_SNAP_COLS = ", ".join(SNAPSHOT_COLUMNS)
+
+INGEST_SNAPSHOT_SQL = _q.with_ctes(_q.SNAP_CTE, body=f"SELECT {_SNAP_COLS} FROM snap_k")
+
+LATEST_SNAPSHOT_PER_ASSET_SQL = _q.with_ctes(
+    _q.SNAP_CTE,
+    "d AS (SELECT DISTINCT * FROM snap_k)",
+    "r AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY captured_at DESC) AS rn, "
+    "count(*) OVER (PARTITION BY symbol) AS n_captures FROM d)",
+    body=f"SELECT {_SNAP_COLS}, n_captures FROM r WHERE rn = 1",
+)
+
+CATEGORY_DICTIONARY_SQL = _q.with_ctes(_q.SNAP_CTE, _q.DICT_CTE, body="SELECT column_name, value, code FROM dict")
+
+ENCODE_SNAPSHOT_CATEGORIES_SQL = _q.with_ctes(
+    _q.SNAP_CTE,
+    _q.DICT_CTE,
+    body="SELECT s.symbol, s.captured_at, "
+    + ", ".join(f"CAST({_q.coded(c)} AS INTEGER) AS {c}" for c in CATEGORY_COLUMNS)
+    + " FROM snap_k s",
+)
+
+ENCODE_CATEGORIES_AS_WRITTEN_SQL = _q.with_ctes(
+    _q.SNAP_CTE,
+    _q.DICT_CTE,
+    f"e AS (SELECT s.symbol, s.captured_at, CAST({_q.coded('proof_type')} AS INTEGER) AS proof_type FROM snap_k s)",
+    "codes AS (SELECT proof_type, CAST(row_number() OVER (ORDER BY proof_type) - 1 AS INTEGER) AS algorithm "
+    "FROM (SELECT DISTINCT proof_type FROM e))",
+    body="SELECT e.symbol, e.captured_at, e.proof_type, codes.algorithm FROM e JOIN codes USING (proof_type)",
+)
+
+_LABEL_COLS = ", ".join(LABEL_COLUMNS)
+
+VOLATILITY_LABELS_SQL = _q.with_ctes(
+    _q.SNAP_CTE, _q.LABELS_CTE, body=f"SELECT symbol, captured_at, {_LABEL_COLS} FROM labels"
+)
+
+SNAPSHOT_FEATURES_BODY = (
+    "SELECT s.symbol, s.available_supply, s.price_usd, s.price_btc, s.volume_usd_24h, s.market_cap_usd, "
+    "s.available_supply * s.price_btc AS coin_market_cap, s.total_supply, s.max_supply, "
+    f"CAST({_q.coded('algorithm')} AS INTEGER) AS algorithm, s.percent_30_day_change_bin, s.price_change_90, "
+    "s.price_change_30, s.vola_score_90, s.vola_score_30, s.avg_volatility FROM labels s"
+)
+SNAPSHOT_FEATURES_SQL = _q.with_ctes(_q.SNAP_CTE, _q.LABELS_CTE, _q.DICT_CTE, body=SNAPSHOT_FEATURES_BODY)
+
+LABEL_DISTRIBUTION_SQL = _q.with_ctes(
+    _q.SNAP_CTE,
+    _q.LABELS_CTE,
+    "g AS (SELECT CAST(range AS INTEGER) AS avg_volatility FROM range(1, 6))",
+    "c AS (SELECT g.avg_volatility, CAST(count(l.avg_volatility) AS BIGINT) AS n_rows FROM g "
+    "LEFT JOIN labels l ON l.avg_volatility = g.avg_volatility GROUP BY g.avg_volatility)",
+    body="SELECT avg_volatility, n_rows, CASE WHEN sum(n_rows) OVER () = 0 THEN 0.0 "
+    "ELSE n_rows / sum(n_rows) OVER () END AS share FROM c",
+)
+
+VOLATILITY_BAND_TRANSITIONS_SQL = _q.with_ctes(
+    _q.SNAP_CTE,
+    _q.LABELS_CTE,
+    "g AS (SELECT CAST(a.range AS INTEGER) AS vola_score_30, CAST(b.range AS INTEGER) AS vola_score_90 "
+    "FROM range(1, 6) a, range(1, 6) b)",
+    body="SELECT g.vola_score_30, g.vola_score_90, "
+    "CAST(round_even((g.vola_score_90 + g.vola_score_30) / 2.0, 0) AS INTEGER) AS avg_volatility, "
+    "CAST(count(l.symbol) AS BIGINT) AS n_rows FROM g LEFT JOIN labels l "
+    "ON l.vola_score_30 = g.vola_score_30 AND l.vola_score_90 = g.vola_score_90 "
+    "GROUP BY g.vola_score_30, g.vola_score_90",
+)
+
+LARGE_MOVE_ASSETS_SQL = _q.with_ctes(
+    _q.SNAP_CTE,
+    _q.LABELS_CTE,
+    "d AS (SELECT symbol, captured_at, price_change_30, max(avg_volatility) AS avg_volatility FROM labels "
+    "WHERE percent_30_day_change_bin = 1 GROUP BY symbol, captured_at, price_change_30)",
+    body="SELECT CAST(row_number() OVER (ORDER BY price_change_30 DESC, symbol, captured_at) AS INTEGER) AS position, "
+    "symbol, captured_at, price_change_30, avg_volatility FROM d",
+)
+
+LABEL_BY_ISSUER_ATTRIBUTE_SQL = _q.with_ctes(
+    _q.SNAP_CTE,
+    _q.LABELS_CTE,
+    body=" UNION ALL ".join(
+        f"SELECT '{a}' AS attribute, {a} AS value, avg_volatility, CAST(count(*) AS BIGINT) AS n_rows "
+        f"FROM labels GROUP BY {a}, avg_volatility"
+        for a in ISSUER_ATTRIBUTES
+    ),
+)

@@ -27,10 +27,22 @@ from pyspark.sql import types as T
 
 from volatix.functions.numeric import empty_to_null, nan_to_null
 from volatix.functions.volatility import utc_date
-from volatix.plans.history import daily_closes, dedupe_history, profile_history, rolling_by_asset
+from volatix.plans import sql_views as _q
+from volatix.plans.history import (
+    DAILY_CLOSE_HISTORY_SQL,
+    DEDUPE_PRICE_HISTORY_SQL,
+    HISTORY_PROFILE_SQL,
+    INGEST_PRICE_HISTORY_SQL,
+    ROLLING_PRICE_STDDEV_SQL,
+    daily_closes,
+    dedupe_history,
+    profile_history,
+    rolling_by_asset,
+)
 from volatix.plans.maintenance import (
     HISTORY_STORE_SCHEMA,
     SNAPSHOT_STORE_SCHEMA,
+    UPSERT_SNAPSHOT_CURRENT_SQL,
     current_snapshot_view,
     history_table_view,
     history_versions,
@@ -38,7 +50,7 @@ from volatix.plans.maintenance import (
     snapshot_versions,
     upsert_snapshot_versions,
 )
-from volatix.plans.snapshot import LABEL_COLUMNS, with_volatility_labels
+from volatix.plans.snapshot import LABEL_COLUMNS, VOLATILITY_LABELS_SQL, with_volatility_labels
 from volatix.session import job_dir
 from volatix.sources.readers import HISTORY_TABLE, SNAPSHOT_TABLE
 from volatix.sources.schemas import (
@@ -364,3 +376,24 @@ def stream_volatility_labels(
     query.awaitTermination()
     return spark.read.parquet(f"{root}/labels")
 
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB): once all input is consumed each stream's sink
+# equals the whole-table result of its batch counterpart
+# --------------------------------------------------------------------------
+
+STREAM_INGEST_HISTORY_SQL = INGEST_PRICE_HISTORY_SQL
+STREAM_HISTORY_DEDUPE_SQL = DEDUPE_PRICE_HISTORY_SQL
+STREAM_HISTORY_PROFILE_SQL = HISTORY_PROFILE_SQL
+STREAM_DAILY_CLOSE_SQL = DAILY_CLOSE_HISTORY_SQL
+STREAM_ROLLING_VOLATILITY_SQL = ROLLING_PRICE_STDDEV_SQL
+STREAM_SNAPSHOT_UPSERT_SQL = UPSERT_SNAPSHOT_CURRENT_SQL
+STREAM_VOLATILITY_LABELS_SQL = VOLATILITY_LABELS_SQL
+STREAM_DAILY_STATS_ON_TIME_SQL = _q.with_ctes(
+    _q.HIST_CTE,
+    "k AS (SELECT symbol, CAST(timezone('UTC', obs_ts) AS DATE) AS obs_date, value FROM hist_k "
+    "WHERE epoch_us(ingested_at) - epoch_us(obs_ts) <= 259200000000)",
+    body="SELECT symbol, obs_date, CAST(count(*) AS BIGINT) AS n_rows, min(value) AS min_value, max(value) AS max_value, "
+    "avg(value) AS avg_value FROM k GROUP BY symbol, obs_date",
+)
