@@ -35,7 +35,8 @@ from volatix.sources.sinks import write_table
 SEED = 101
 TEST_FRACTION = 0.35
 N_TREES = 500
-MAX_DEPTH = 8
+MAX_DEPTH = 5
+MIN_LEAF_ROWS = 5
 MAX_MEMORY_MB = 1024
 TRAIN_PARTITIONS = 8
 
@@ -75,6 +76,7 @@ class Settings:
     test_fraction: float = TEST_FRACTION
     n_trees: int = N_TREES
     max_depth: int = MAX_DEPTH
+    min_leaf_rows: int = MIN_LEAF_ROWS
     train_partitions: int = TRAIN_PARTITIONS
 
 
@@ -165,6 +167,7 @@ def fit_forest(train: DataFrame, model: RiskModel, settings: Settings) -> Random
         featureSubsetStrategy=str(per_split),
         seed=settings.seed,
         maxMemoryInMB=MAX_MEMORY_MB,
+        minInstancesPerNode=settings.min_leaf_rows,
     )
     return forest.fit(_assembled(train, model))
 
