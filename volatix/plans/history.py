@@ -217,6 +217,36 @@ def history_max_drawdown(spark: SparkSession, data_dir: str, hot_rows: int = HOT
     )
 
 
+DAYS_PER_YEAR = 365  # assets quoted every calendar day
+
+
+def history_return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per asset: volatility of daily log returns between consecutive quoted days.
+
+    Daily closes come from the deduplicated history; days with a non-positive
+    close are left out, and each remaining close is compared with the one of
+    the asset's previous quoted day. The window runs over one row per asset
+    and day, so an asset's partition is bounded by its calendar span, not by
+    how many ticks it has. The annualised figure scales the sample deviation
+    by the square root of 365.
+    """
+    closes = daily_closes(dedupe_history(read_history(spark, data_dir))).where(F.col("close") > 0)
+    by_day = Window.partitionBy("symbol").orderBy("obs_date")
+    returns = closes.select(
+        "symbol", "obs_date", F.log(F.col("close") / F.lag("close").over(by_day)).alias("log_return")
+    )
+    daily = F.stddev_samp("log_return")
+    return returns.groupBy("symbol").agg(
+        F.min("obs_date").alias("first_date"),
+        F.max("obs_date").alias("last_date"),
+        F.count(F.lit(1)).alias("n_days"),
+        F.count("log_return").alias("n_returns"),
+        F.avg("log_return").alias("mean_log_return"),
+        daily.alias("daily_volatility"),
+        (daily * F.lit(float(DAYS_PER_YEAR) ** 0.5)).alias("annualised_volatility"),
+    )
+
+
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar days missing inside each asset's observed span, and the longest gap."""
     days = read_history(spark, data_dir).select("symbol", utc_date("obs_ts").alias("d")).distinct()
@@ -367,6 +397,18 @@ DAILY_CLOSE_HISTORY_SQL = _q.with_ctes(
     "arg_max(value, obs_ts) AS close, CAST(count(*) AS BIGINT) AS n_obs FROM d GROUP BY symbol, obs_date",
 )
 
+HISTORY_RETURN_VOLATILITY_SQL = _q.with_ctes(
+    _q.HIST_CTE,
+    _q.DEDUPE_CTE,
+    f"d AS (SELECT symbol, obs_ts, value, {_UTC_DATE} AS obs_date FROM dedupe WHERE value IS NOT NULL)",
+    "c AS (SELECT symbol, obs_date, arg_max(value, obs_ts) AS close FROM d GROUP BY symbol, obs_date)",
+    "r AS (SELECT symbol, obs_date, ln(close / lag(close) OVER (PARTITION BY symbol ORDER BY obs_date)) AS lr "
+    "FROM c WHERE close > 0)",
+    body="SELECT symbol, min(obs_date) AS first_date, max(obs_date) AS last_date, CAST(count(*) AS BIGINT) AS n_days, "
+    "CAST(count(lr) AS BIGINT) AS n_returns, avg(lr) AS mean_log_return, stddev_samp(lr) AS daily_volatility, "
+    "stddev_samp(lr) * sqrt(365) AS annualised_volatility FROM r GROUP BY symbol",
+)
+
 HISTORY_MAX_DRAWDOWN_SQL = _q.with_ctes(
     _q.HIST_CTE,
     _q.DEDUPE_CTE,
