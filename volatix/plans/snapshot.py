@@ -266,12 +266,16 @@ def _whole():
 
 _SNAP_COLS = ", ".join(SNAPSHOT_COLUMNS)
 
+# Distinct captures tied at the latest time: the job keeps the greatest row,
+# comparing the remaining columns in table order with missing values lowest.
+_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in SNAPSHOT_COLUMNS if c not in ("symbol", "captured_at"))
+
 INGEST_SNAPSHOT_SQL = _q.with_ctes(_q.SNAP_CTE, body=f"SELECT {_SNAP_COLS} FROM snap_k")
 
 LATEST_SNAPSHOT_PER_ASSET_SQL = _q.with_ctes(
     _q.SNAP_CTE,
     "d AS (SELECT DISTINCT * FROM snap_k)",
-    "r AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY captured_at DESC) AS rn, "
+    f"r AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY captured_at DESC, {_TIE_ORDER}) AS rn, "
     "count(*) OVER (PARTITION BY symbol) AS n_captures FROM d)",
     body=f"SELECT {_SNAP_COLS}, n_captures FROM r WHERE rn = 1",
 )
