@@ -71,24 +71,31 @@ def _halo_rows(
     payload: Sequence[str],
     width: int,
 ) -> DataFrame:
+    """The ``width - 1`` rows that precede each chunk, labelled with that chunk.
+
+    Only the last ``width - 1`` rows of every chunk (its tail) can reach into
+    a later chunk's windows. Laid out in (chunk, order) sequence, the tail rows
+    just before a chunk's first tail row are exactly the rows its first window
+    needs, even when earlier chunks are shorter than the window, so one
+    window over the tails yields every halo without a join.
+    """
     keys = [*partition_cols, CHUNK]
     last_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order_cols])
     tails = (
         df.select(*keys, *payload)
         .withColumn("_rd", F.row_number().over(last_first))
         .where(F.col("_rd") <= width - 1)
-        .drop("_rd")
     )
     in_order = Window.partitionBy(*partition_cols).orderBy(CHUNK, *order_cols) if partition_cols else Window.orderBy(CHUNK, *order_cols)
-    ranked = tails.withColumn("_r", F.row_number().over(in_order))
-    starts = ranked.groupBy(*keys).agg(F.min("_r").alias("_target")).withColumnRenamed(CHUNK, "_to_chunk")
-    offers = ranked.select(
-        *partition_cols,
-        *payload,
-        F.explode(F.sequence(F.col("_r") + 1, F.col("_r") + (width - 1))).alias("_target"),
+    before = in_order.rowsBetween(-(width - 1), -1)
+    prev_chunk = F.lag(CHUNK).over(in_order)
+    marked = tails.select(
+        *keys,
+        F.collect_list(F.struct(*payload)).over(before).alias("_prev"),
+        (prev_chunk.isNull() | (prev_chunk != F.col(CHUNK))).alias("_first"),
     )
-    halo = offers.join(starts, [*partition_cols, "_target"], "inner")
-    return halo.select(*partition_cols, F.col("_to_chunk").alias(CHUNK), *payload)
+    halo = marked.where(F.col("_first")).select(*keys, F.explode("_prev").alias("_h"))
+    return halo.select(*partition_cols, CHUNK, *[F.col(f"_h.{c}").alias(c) for c in payload])
 
 
 def rolling_stddev(
