@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -223,3 +223,54 @@ SNAPSHOT_PRICE_CHECK_SQL = _q.with_ctes(
     "THEN NULL ELSE abs(c.price_usd - l.last_close) / l.last_close END AS rel_diff FROM cur c JOIN last l ON l.symbol = c.symbol)",
     body="SELECT *, COALESCE(rel_diff > 0.1, false) AS mismatch FROM j",
 )
+
+
+def history_sharpe_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each metrics-sheet row beside a Sharpe ratio recomputed from the history.
+
+    Daily simple returns between consecutive quoted days with a positive
+    close (after restatements) give a per-asset mean and sample deviation;
+    their ratio, annualised by the square root of 365 at a zero risk-free
+    rate, is set against the sheet's value. The history side is reduced to
+    one row per asset before the join, so repeated sheet symbols never
+    multiply history rows; the window runs over one row per asset and day.
+    """
+    closes = daily_closes(dedupe_history(read_history(spark, data_dir))).where(F.col("close") > 0)
+    by_day = Window.partitionBy("symbol").orderBy("obs_date")
+    returns = closes.select("symbol", (F.col("close") / F.lag("close").over(by_day) - F.lit(1.0)).alias("r"))
+    stats = returns.groupBy("symbol").agg(
+        F.count("r").alias("n_returns"), F.avg("r").alias("mean_return"), F.stddev_samp("r").alias("return_sd")
+    )
+    sharpe = F.when(F.col("return_sd") > 0, F.col("mean_return") / F.col("return_sd") * F.lit(365.0**0.5))
+    sheet = metrics_table(spark, data_dir).select("id", "name", "symbol", F.col("sharpe_ratio").alias("sheet_sharpe"))
+    return (
+        sheet.join(stats, "symbol", "left")
+        .withColumn("history_sharpe", sharpe)
+        .select(
+            "id",
+            "name",
+            "symbol",
+            "sheet_sharpe",
+            F.coalesce("n_returns", F.lit(0)).alias("n_returns"),
+            "mean_return",
+            "return_sd",
+            "history_sharpe",
+            (F.col("history_sharpe") - F.col("sheet_sharpe")).alias("sharpe_gap"),
+        )
+    )
+
+
+HISTORY_SHARPE_CHECK_SQL = _q.with_ctes(
+    _q.HIST_CTE,
+    _q.DEDUPE_CTE,
+    _q.METRICS_CTE,
+    "d AS (SELECT symbol, obs_ts, value, CAST(timezone('UTC', obs_ts) AS DATE) AS obs_date FROM dedupe "
+    "WHERE value IS NOT NULL)",
+    "c AS (SELECT symbol, obs_date, arg_max(value, obs_ts) AS close FROM d GROUP BY symbol, obs_date)",
+    "r AS (SELECT symbol, close / lag(close) OVER (PARTITION BY symbol ORDER BY obs_date) - 1 AS r FROM c WHERE close > 0)",
+    "s AS (SELECT symbol, count(r) AS n_returns, avg(r) AS mean_return, stddev_samp(r) AS return_sd FROM r GROUP BY symbol)",
+    "j AS (SELECT m.id, m.name, m.symbol, m.sharpe_ratio AS sheet_sharpe, CAST(coalesce(s.n_returns, 0) AS BIGINT) AS n_returns, "
+    "s.mean_return, s.return_sd, CASE WHEN s.return_sd > 0 THEN s.mean_return / s.return_sd * sqrt(365) END AS history_sharpe "
+    "FROM metrics m LEFT JOIN s ON m.symbol = s.symbol)",
+    body="SELECT *, history_sharpe - sheet_sharpe AS sharpe_gap FROM j",
+)
