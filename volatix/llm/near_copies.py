@@ -20,7 +20,7 @@ from volatix.llm.storage import stored
 from volatix.llm.words import mixed, run_hashes, word_hashes
 from volatix.session import table_path
 
-BANDS, ROWS = 32, 5
+BANDS, ROWS = 40, 5
 TILE_DOCUMENTS, TILE_SHINGLES = 2048, 1 << 20
 _random = np.random.default_rng(7)
 FACTORS = _random.integers(0, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -36,7 +36,7 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
 
 def band_keys(shingles: np.ndarray) -> np.ndarray:
     """``BANDS`` keys of ``ROWS`` minima each. Two sets of similarity s share
-    none with probability (1 - s**5)**32, under 1e-8 at 0.85."""
+    none with probability (1 - s**5)**40, about 1e-7 at 0.8 and 1e-10 at 0.85."""
     short, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(len(FACTORS), 0xFFFFFFFF, np.uint32)
     for start in range(0, len(short), 2048):
         np.minimum(least, (short[start : start + 2048, None] * FACTORS).min(axis=0), out=least)
