@@ -20,10 +20,14 @@ from volatix.session import table_path
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that fail the base counts or the rules learned from the labels."""
+    """Drops documents that fail the base counts or the rules learned from the labels.
+
+    Rows come from an array that is null for rejected ones: a filter would move
+    below the counts, and their expressions would repeat in it many times over.
+    """
     labels = spark.read.parquet(table_path(data_dir, "labels"))
     rows = docs.select("doc_id", "text", F.struct("*").alias("_row"))
-    return judge_documents(rows, labels).where("kept").select("_row.*")
+    return judge_documents(rows, labels).select(F.inline(F.when(F.col("kept"), F.array("_row"))))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
