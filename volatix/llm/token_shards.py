@@ -181,7 +181,7 @@ def read_documents(manifest: DataFrame, folder: str, keys: DataFrame) -> DataFra
     places = manifest.select("shard", "file", before.alias("before"))
     routed = keys.select(F.col("doc_id").cast("long")).where(F.col("doc_id").isNotNull()).distinct()
     by_shard = routed.mapInArrow(route, "doc_id long, shard long").join(places, "shard")
-    near = by_shard.repartition("shard").sortWithinPartitions("shard", "doc_id").select("doc_id", "file", "before")
+    near = by_shard.repartition(max(1, len(shards)), "shard").sortWithinPartitions("shard", "doc_id").select("doc_id", "file", "before")
     return near.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
