@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
-from volatix.operators.rolling import rolling_stddev, sequence_chunks
+from volatix.operators.rolling import time_chunks, rolling_stddev, sequence_chunks
 from volatix.plans.history import profile_history, rolling_by_asset
 from volatix.sources.readers import read_history, read_history_raw
 
@@ -52,7 +52,7 @@ def test_hot_asset_chunks_match_plain_window(spark):
     hist = read_history(spark, sf_dir("sf0.01")).select("symbol", "obs_ts", "seq", "value")
     # A tiny hot-asset threshold cuts every busy asset into many time chunks.
     chunked = rolling_by_asset(hist, hot_rows=37).select("symbol", "obs_ts", "seq", "value", "rolling_std", "window_rows")
-    assert chunked.select("_chunk").distinct().count() > 10 if "_chunk" in chunked.columns else True
+    assert time_chunks(hist, ["symbol"], "obs_ts", 37).select("_chunk").distinct().count() > 10
     expected = _plain(hist, ["symbol"], ["obs_ts", "seq"])
     joined = chunked.groupBy("symbol", "obs_ts", "seq").agg(F.max("rolling_std").alias("got")).join(
         expected.groupBy("symbol", "obs_ts", "seq").agg(F.max("expected").alias("want")), ["symbol", "obs_ts", "seq"]

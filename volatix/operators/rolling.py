@@ -35,9 +35,9 @@ def time_chunks(
 
     A key with more than ``target_rows`` rows has its time span cut into
     ``ceil(rows / target_rows)`` equal slices. Only hot keys are listed in the
-    side table, so it has at most ``rows / target_rows`` entries; adaptive
-    execution broadcasts it when it is small and splits skewed partitions when
-    it is not.
+    side table, so it has at most ``rows / target_rows`` entries. The rows
+    leave partitioned by key and slice: a shuffled join leaves them by key
+    alone, and later windows would then keep a hot key in one task.
     """
     micros = F.unix_micros(F.col(ts_col))
     hot = (
@@ -56,7 +56,8 @@ def time_chunks(
     chunk = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
         F.floor((micros - F.col("_t0")) / F.col("_width"))
     )
-    return joined.withColumn(CHUNK, chunk.cast("long")).drop("_t0", "_width")
+    sliced = joined.withColumn(CHUNK, chunk.cast("long")).drop("_t0", "_width")
+    return sliced.repartition(*key_cols, CHUNK)
 
 
 def sequence_chunks(df: DataFrame, seq_col: str, chunk_size: int = 1 << 22) -> DataFrame:

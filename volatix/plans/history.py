@@ -320,19 +320,14 @@ def approx_assets_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 
 def approx_history_profile(spark: SparkSession, data_dir: str, chunk_rows: int = 100_000) -> DataFrame:
-    """A faster per-asset profile for very long histories.
+    """A per-asset profile for very long histories.
 
-    Busy assets are cut into time chunks of about ``chunk_rows`` rows and the
-    rolling windows are taken inside each chunk only, skipping the halo that
-    stitches chunks together. Each chunk loses at most 9 of its windows, so
-    std_dev moves by far less than 1% for long histories; max, min, mean and
-    row counts are exact.
+    Busy assets are cut into time slices of about ``chunk_rows`` rows that
+    carry the rows before them, so no window is lost. Repeated and restated
+    rows count as they are, which saves the deduplication.
     """
     history = read_history(spark, data_dir).select("symbol", "obs_ts", "seq", "value")
-    chunked = time_chunks(history, ["symbol"], "obs_ts", chunk_rows)
-    frame = Window.partitionBy("symbol", CHUNK).orderBy("obs_ts", "seq").rowsBetween(-(WINDOW_ROWS - 1), 0)
-    full = F.count("value").over(frame) == WINDOW_ROWS
-    rolled = chunked.withColumn("rolling_std", F.when(full, F.stddev_pop("value").over(frame)))
+    rolled = rolling_by_asset(history, hot_rows=chunk_rows)
     agg = rolled.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg("rolling_std").alias("std_dev"),

@@ -77,6 +77,13 @@ def history_table_view(stored: DataFrame) -> DataFrame:
     return stored.select("symbol", "obs_ts", "value", "ingested_at", "seq", F.size("seqs").cast("long").alias("n_versions"))
 
 
+def batch_id(rows: DataFrame) -> str:
+    """A name for a batch made from its rows, so only an equal batch is skipped."""
+    digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    n, total = rows.agg(F.count(F.lit(1)), digest).first()
+    return f"{n}-{total or 0}"
+
+
 def merge_history_increment(
     spark: SparkSession,
     data_dir: str,
@@ -91,11 +98,10 @@ def merge_history_increment(
     cut = _ts(split_at)
     first = history.where(F.col("ingested_at") < cut)
     second = history.where(F.col("ingested_at") >= cut)
-    if not table.has_batch("batch-1"):
-        empty = spark.createDataFrame([], HISTORY_STORE_SCHEMA)
-        table.commit(merge_history_versions(empty, history_versions(first)), "batch-1")
-    if not table.has_batch("batch-2"):
-        table.commit(merge_history_versions(table.read(), history_versions(second)), "batch-2")
+    for rows in (first, second):
+        name = batch_id(rows)
+        if not table.has_batch(name):
+            table.commit(merge_history_versions(table.read(), history_versions(rows)), name)
     return history_table_view(table.read())
 
 
@@ -106,7 +112,9 @@ def merge_history_increment(
 
 def snapshot_versions(rows: DataFrame) -> DataFrame:
     """Snapshot rows in store form, each with the identity of its full content."""
-    identity = F.sha2(F.to_json(F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS])), 256)
+    # JSON keeps only milliseconds of a time, so the microseconds go along.
+    content = F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS], F.unix_micros("captured_at").alias("_micros"))
+    identity = F.sha2(F.to_json(content), 256)
     return rows.select(*SNAPSHOT_COLUMNS, F.array(identity).alias("row_ids"))
 
 
@@ -139,12 +147,10 @@ def upsert_snapshot_current(
     table = VersionedTable(spark, f"{root}/current", SNAPSHOT_STORE_SCHEMA)
     snap = read_snapshot(spark, data_dir)
     cut = _ts(split_at)
-    if not table.has_batch("run-1"):
-        empty = spark.createDataFrame([], SNAPSHOT_STORE_SCHEMA)
-        table.commit(upsert_snapshot_versions(empty, snapshot_versions(snap.where(F.col("captured_at") < cut))), "run-1")
-    if not table.has_batch("run-2"):
-        later = snapshot_versions(snap.where(F.col("captured_at") >= cut))
-        table.commit(upsert_snapshot_versions(table.read(), later), "run-2")
+    for rows in (snap.where(F.col("captured_at") < cut), snap.where(F.col("captured_at") >= cut)):
+        name = batch_id(rows)
+        if not table.has_batch(name):
+            table.commit(upsert_snapshot_versions(table.read(), snapshot_versions(rows)), name)
     return current_snapshot_view(table.read())
 
 

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -206,6 +207,14 @@ def save_models(spark: SparkSession, root: str, fitted, stats, settings: Setting
     )
 
 
+def has_models(spark: SparkSession, root: str) -> bool:
+    """Whether models were saved below ``root``; their scaling is written last."""
+    try:
+        return not spark.read.text(f"{root}/models/scaling").isEmpty()
+    except AnalysisException:
+        return False
+
+
 def load_models(spark: SparkSession, root: str):
     fitted = {m.name: RandomForestClassificationModel.load(f"{root}/models/{m.name}") for m in RISK_MODELS}
     record = json.loads(spark.read.text(f"{root}/models/scaling").first()["value"])
@@ -342,10 +351,11 @@ def score_current_assets(
     """Score every modelled asset, training ones included, with the saved models.
 
     ``models_dir`` is a folder written by ``train_risk_models``; without one,
-    the models are trained and saved first.
+    the models saved for ``data_dir`` are used. Only if there are none are they
+    trained and saved first.
     """
     root = job_dir(spark, "risk_models", models_dir, data_dir)
-    if models_dir is None:
+    if models_dir is None and not has_models(spark, root):
         _scores(spark, data_dir, None, None)
     fitted, stats = load_models(spark, root)
     unique, split, _ = split_model_rows(spark.read.parquet(f"{root}/model_table"))

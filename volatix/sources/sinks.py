@@ -39,6 +39,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("emptyValue", '""')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
@@ -52,6 +54,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("escape", '"')
         .option("multiLine", "true")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .csv(path)
