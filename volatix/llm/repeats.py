@@ -93,7 +93,8 @@ def repeated_windows(docs: DataFrame, windows: Windows) -> DataFrame:
                     ["key", "digest", "doc_id", "first", "n", "lead"],
                 )
 
-    again = able.mapInArrow(keys, "key long").groupBy("key").count().where("count > 1").select("key")
+    # Counts are stored before they are joined: Spark splits a busy key only if both sides come straight from a shuffle.
+    again = stored(able.mapInArrow(keys, "key long").groupBy("key").count().where("count > 1").select("key"), "repeats")
     found = able.mapInArrow(strings, "key long, digest long, doc_id long, first long, n int, lead int")
     members = stored(found.join(again, "key"), "repeats")
 
@@ -101,7 +102,7 @@ def repeated_windows(docs: DataFrame, windows: Windows) -> DataFrame:
         F.min(F.struct("doc_id", "first")).alias("one"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("lead").alias("lead")
     )
     kinds = stored(kinds, "repeats")
-    counted = kinds.join(kinds.groupBy("key").agg(F.count("*").alias("kinds")), "key")
+    counted = kinds.join(stored(kinds.groupBy("key").agg(F.count("*").alias("kinds")), "repeats"), "key")
     earliest = F.col("one.doc_id") if windows.earlier else F.lit(ANYWHERE)
     copied = F.col("kinds") == 1 if windows.earlier else F.col("copies") > 1
     whole = counted.where(copied).select("key", "digest", F.lit(0).alias("at"), "n", earliest.alias("earliest"))
@@ -170,7 +171,7 @@ def crowded_keys(strings: DataFrame, windows: Windows, size: int) -> DataFrame:
     each = each.select("key", "digest", "doc_id", "copies", F.posexplode("hashes").alias("at", "hash"))
     total = each.groupBy("key", "hash").agg(F.min("doc_id").alias("earliest"), F.sum("copies").alias("total")).where("total > 1")
     earliest = F.col("earliest") if windows.earlier else F.lit(ANYWHERE)
-    return each.join(total, ["key", "hash"]).select("key", "digest", "at", F.lit(1).alias("n"), earliest.alias("earliest"))
+    return each.join(stored(total, "repeats"), ["key", "hash"]).select("key", "digest", "at", F.lit(1).alias("n"), earliest.alias("earliest"))
 
 
 def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
