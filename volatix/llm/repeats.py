@@ -23,6 +23,7 @@ from volatix.llm.words import mixed, powers, run_hashes
 
 SLICE = 1 << 21
 CROWDED = 200
+PIECE = 16
 BATCH_STRINGS = 4096
 ANYWHERE = -(1 << 63)
 STRINGS = "key long, digest long, doc_id long, copies long, kinds long, lead int, n int, packed binary"
@@ -155,23 +156,42 @@ def repeated_windows(docs: DataFrame, windows: Windows) -> DataFrame:
 
 def crowded_keys(strings: DataFrame, windows: Windows, size: int) -> DataFrame:
     """The same answer for keys with very many different strings, such as those
-    at the edge of a passage that a large part of the corpus quotes. Their
-    windows travel one by one, so no task gets a whole key: counts are combined
-    before the shuffle."""
+    at the edge of a passage that a large part of the corpus quotes.
+
+    No task gets a whole key. Strings are cut into pieces of ``PIECE`` windows,
+    at fixed distances from the key's run, so strings that share text share
+    pieces. Each different piece is kept once, and only its windows are counted
+    one by one, combined before the shuffle.
+    """
 
     def cut(batches):
         for batch in batches:
-            hashes = [run_hashes(mixed(np.frombuffer(x, f"u{size}").astype(np.uint64) + np.uint64(1)), windows.length).view(np.int64) for x in batch["packed"].to_pylist()]
+            if not batch.num_rows:
+                continue
+            codes = [np.frombuffer(x, f"u{size}").astype(np.uint64) for x in batch["packed"].to_pylist()]
+            hashes = [run_hashes(mixed(x + np.uint64(1)), windows.length) for x in codes]
+            cuts = [np.unique(np.append(0, np.arange(lead % PIECE, len(h), PIECE))) for lead, h in zip(batch["lead"].to_pylist(), hashes, strict=True)]
+            owner, at = np.repeat(np.arange(len(cuts)), [len(c) for c in cuts]), np.concatenate(cuts)
+            ends = np.cumsum([0, *map(len, hashes)])
+            lists = pa.ListArray.from_arrays(pa.array(np.append(ends[owner] + at, ends[-1]).astype(np.int32)), pa.array(np.concatenate(hashes).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in ("key", "digest", "doc_id", "copies")), pa.array(hashes, pa.list_(pa.int64()))],
-                ["key", "digest", "doc_id", "copies", "hashes"],
+                [*(batch[c].take(pa.array(owner)) for c in ("key", "digest", "doc_id", "copies")), pa.array(at.astype(np.int32)), lists],
+                ["key", "digest", "doc_id", "copies", "at", "hashes"],
             )
 
-    each = strings.mapInArrow(cut, "key long, digest long, doc_id long, copies long, hashes array<long>")
-    each = each.select("key", "digest", "doc_id", "copies", F.posexplode("hashes").alias("at", "hash"))
+    pieces = strings.mapInArrow(cut, "key long, digest long, doc_id long, copies long, at int, hashes array<long>").withColumn("piece", F.xxhash64("hashes"))
+    kinds = pieces.groupBy("key", "piece").agg(F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies"), F.first("hashes").alias("hashes"))
+    each = stored(kinds, "repeats").select("key", "piece", "doc_id", "copies", F.size("hashes").alias("of"), F.posexplode("hashes").alias("in", "hash"))
     total = each.groupBy("key", "hash").agg(F.min("doc_id").alias("earliest"), F.sum("copies").alias("total")).where("total > 1")
     earliest = F.col("earliest") if windows.earlier else F.lit(ANYWHERE)
-    return each.join(stored(total, "repeats"), ["key", "hash"]).select("key", "digest", "at", F.lit(1).alias("n"), earliest.alias("earliest"))
+    again = each.join(stored(total, "repeats"), ["key", "hash"]).select("key", "piece", "of", "in", earliest.alias("earliest"))
+    run = lambda at, n, first: F.struct(at.cast("int").alias("in"), n.cast("int").alias("n"), first.alias("earliest"))
+    alike = (F.count("*") == F.first("of")) & (F.min("earliest") == F.max("earliest"))
+    runs = again.groupBy("key", "piece").agg(
+        F.when(alike, F.array(run(F.lit(0), F.first("of"), F.min("earliest")))).otherwise(F.collect_list(run(F.col("in"), F.lit(1), F.col("earliest")))).alias("runs")
+    )
+    found = pieces.select("key", "digest", "piece", "at").join(stored(runs, "repeats"), ["key", "piece"]).select("key", "digest", "at", F.explode("runs").alias("run"))
+    return found.select("key", "digest", (F.col("at") + F.col("run.in")).alias("at"), "run.n", "run.earliest")
 
 
 def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
