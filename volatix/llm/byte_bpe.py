@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from volatix.llm.words import mixed, powers
 from volatix.session import table_path
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+ENCODED = "doc_id long, ids binary"
+DECODED = f"{ENCODED}, decoded binary"
 CELLS = 65_537
 WIDTH = 1 << 20
 RARE = np.uint32(0xFFFFFFFF)
@@ -111,8 +113,12 @@ def frequent_words(words: DataFrame, most: int) -> DataFrame:
     return counts.where(F.col("power") >= least).select("word")
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, most_words: int = 1_000_000) -> DataFrame:
-    """Encodes ``docs`` (doc_id, text): doc_id and ids, little-endian unsigned 32-bit.
+def encode_texts(
+    docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, most_words: int = 1_000_000, decoded: bool = False
+) -> DataFrame:
+    """Encodes ``docs`` (doc_id, text): doc_id and ids, little-endian unsigned
+    32-bit; with ``decoded`` also the bytes that the ids stand for, as
+    ``decode_ids`` gives them, without another Python process for each task.
 
     Every match of ``pattern`` is a word of its own; special tokens are
     ordinary text. A null or empty text has no ids; repeated rows and null ids
@@ -169,11 +175,15 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTER
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(whole, pa.binary())], ["doc_id", "ids"])
 
     first = docs.select("doc_id", words.alias("words")).mapInArrow(look_up, "doc_id long, found binary, rare array<string>")
-    return first.select("doc_id", "found", F.transform("rare", encode).alias("rare")).mapInArrow(fill, "doc_id long, ids binary")
+    parts = first.select("doc_id", "found", F.transform("rare", encode).alias("rare"))
+    if not decoded:
+        return parts.mapInArrow(fill, ENCODED)
+    decode = decoder(ranks)
+    return parts.mapInArrow(lambda batches: decode(fill(batches)), DECODED)
 
 
-def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``encoded`` (doc_id, ids) with ``decoded``, the bytes of all its ids in a row; null ids count as none."""
+def decoder(ranks: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds to batches of doc_id and ids the bytes of all the ids in a row."""
     pieces = {rank: token for token, rank in ranks.items()}
 
     def decode(batches):
@@ -181,13 +191,18 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             texts = [b"".join(map(pieces.__getitem__, np.frombuffer(ids or b"", np.uint32).tolist())) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, decoded binary")
+    return decode
+
+
+def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``encoded`` (doc_id, ids) with ``decoded``, the bytes of all its ids in a row; null ids count as none."""
+    return encoded.select("doc_id", "ids").mapInArrow(decoder(ranks), DECODED)
 
 
 def encoded_and_decoded(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's ids and of the text that they decode to."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    both = decode_ids(encode_texts(docs, ranks), ranks)
+    both = encode_texts(docs, ranks, decoded=True)
     tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
     return both.select("doc_id", tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
