@@ -190,7 +190,12 @@ def history_max_drawdown(spark: SparkSession, data_dir: str, hot_rows: int = HOT
     the earlier chunks (a small prefix over one row per chunk), so a hot asset
     is never sorted in one task.
     """
-    kept = dedupe_history(read_history(spark, data_dir)).where(F.col("value") > 0).select("symbol", "obs_ts", "value")
+    return max_drawdown(read_history(spark, data_dir), hot_rows)
+
+
+def max_drawdown(history: DataFrame, hot_rows: int = HOT_ASSET_ROWS) -> DataFrame:
+    """``history_max_drawdown`` over keyed history rows."""
+    kept = dedupe_history(history).where(F.col("value") > 0).select("symbol", "obs_ts", "value")
     chunked = time_chunks(kept, ["symbol"], "obs_ts", hot_rows)
     # (value, -micros): the larger struct is the higher price, earliest on ties.
     high = F.struct(F.col("value").alias("v"), (-F.unix_micros("obs_ts")).alias("t"))

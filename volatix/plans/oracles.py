@@ -16,7 +16,7 @@ def _collect(*modules: ModuleType) -> dict[str, str]:
 
 def reference_sql() -> dict[str, str]:
     """``{job name: DuckDB statement}`` for every job that has one."""
-    from volatix.plans import history, maintenance, metrics, quality, report, snapshot
+    from volatix.plans import history, maintenance, metrics, quality, report, returns, snapshot
     from volatix.streaming import jobs
 
-    return _collect(snapshot, history, metrics, report, quality, maintenance, jobs)
+    return _collect(snapshot, history, returns, metrics, report, quality, maintenance, jobs)

@@ -112,7 +112,7 @@ def raw_features(unique: DataFrame, split: DataFrame) -> DataFrame:
 
 def standardize(raw: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFrame:
     return raw.select(
-        "symbol", "held_out", "avg_volatility", *[scaled(f, *stats[f]).alias(f"{f}_z") for f in RAW_FEATURES]
+        "symbol", "held_out", "avg_volatility", *[scaled(f, *of).alias(f"{f}_z") for f, of in stats.items()]
     )
 
 
@@ -173,10 +173,12 @@ def fit_forest(train: DataFrame, model: RiskModel, settings: Settings) -> Random
     return forest.fit(_assembled(train, model))
 
 
-def predict(df: DataFrame, fitted: dict[str, RandomForestClassificationModel]) -> DataFrame:
+def predict(
+    df: DataFrame, fitted: dict[str, RandomForestClassificationModel], models: tuple[RiskModel, ...] = RISK_MODELS
+) -> DataFrame:
     """Add ``risk_score1..3`` (ints) and their unrounded mean ``risk_score``."""
     out = df
-    for m in RISK_MODELS:
+    for m in models:
         out = fitted[m.name].transform(_assembled(out, m))
         out = out.withColumn(m.score_col, F.col(f"_p_{m.name}").cast("int"))
         out = out.drop(f"_x_{m.name}", f"_p_{m.name}", f"_raw_{m.name}", f"_prob_{m.name}")
@@ -185,13 +187,15 @@ def predict(df: DataFrame, fitted: dict[str, RandomForestClassificationModel]) -
     )
 
 
-def train_all(prepared: Prepared, settings: Settings) -> dict[str, RandomForestClassificationModel]:
+def train_all(
+    matrix: DataFrame, settings: Settings, models: tuple[RiskModel, ...] = RISK_MODELS
+) -> dict[str, RandomForestClassificationModel]:
     """Fit the three forests concurrently: each fit is a sequence of small
     jobs, so running them side by side keeps the executors busy."""
-    train = _training_rows(prepared.matrix, settings).cache()
+    train = _training_rows(matrix, settings).cache()
     try:
-        with ThreadPoolExecutor(max_workers=len(RISK_MODELS)) as pool:
-            futures = {m.name: pool.submit(fit_forest, train, m, settings) for m in RISK_MODELS}
+        with ThreadPoolExecutor(max_workers=len(models)) as pool:
+            futures = {m.name: pool.submit(fit_forest, train, m, settings) for m in models}
             return {name: f.result() for name, f in futures.items()}
     finally:
         train.unpersist()
@@ -252,7 +256,7 @@ def train_risk_models(
     settings = settings or Settings()
     root = job_dir(spark, "risk_models", out_dir, data_dir)
     prepared = prepare(spark, data_dir, root, settings)
-    fitted = train_all(prepared, settings)
+    fitted = train_all(prepared.matrix, settings)
     save_models(spark, root, fitted, prepared.stats, settings)
     return _training_summary(spark, prepared, fitted, settings)
 
@@ -289,7 +293,7 @@ def _scores(spark: SparkSession, data_dir: str, out_dir: str | None, settings: S
     settings = settings or Settings()
     root = job_dir(spark, "risk_models", out_dir, data_dir)
     prepared = prepare(spark, data_dir, root, settings)
-    fitted = train_all(prepared, settings)
+    fitted = train_all(prepared.matrix, settings)
     save_models(spark, root, fitted, prepared.stats, settings)
     held_out = prepared.matrix.where(F.col("held_out"))
     scores = write_table(predict(held_out, fitted).select(*SCORE_COLUMNS), f"{root}/scores")
@@ -335,7 +339,7 @@ def score_asset_risk_as_written(
     settings = settings or Settings()
     root = job_dir(spark, "risk_models_as_written", out_dir, data_dir)
     prepared = prepare(spark, data_dir, root, settings)
-    fitted = train_all(prepared, settings)
+    fitted = train_all(prepared.matrix, settings)
     held = prepared.raw.where(F.col("held_out"))
     own_stats = fit_scaling(held, RAW_FEATURES)
     scored = predict(standardize(held, own_stats), fitted)

@@ -22,11 +22,16 @@ from volatix.sources.schemas import (
     METRICS_SHEET_SCHEMA,
     SNAPSHOT_DOUBLE_COLUMNS,
     SNAPSHOT_SCHEMA,
+    STOCK_CATEGORY_COLUMNS,
+    STOCK_DOUBLE_COLUMNS,
+    STOCK_SNAPSHOT_SCHEMA,
 )
 
 SNAPSHOT_TABLE = "coin_snapshot"
 HISTORY_TABLE = "coin_history"
 METRICS_TABLE = "coin_metrics"
+STOCK_SNAPSHOT_TABLE = "stock_snapshot"
+STOCK_HISTORY_TABLE = "stock_history"
 
 
 def read_snapshot_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -45,15 +50,26 @@ def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshot_raw(spark, table_path(data_dir, SNAPSHOT_TABLE)).where(F.col("symbol").isNotNull())
 
 
+def read_stock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock snapshot rows that carry a symbol, cleaned like those of coins."""
+    df = spark.read.schema(STOCK_SNAPSHOT_SCHEMA).parquet(table_path(data_dir, STOCK_SNAPSHOT_TABLE))
+    return df.select(
+        empty_to_null("symbol").alias("symbol"),
+        *[nan_to_null(c).alias(c) for c in STOCK_DOUBLE_COLUMNS],
+        *[empty_to_null(c).alias(c) for c in STOCK_CATEGORY_COLUMNS],
+        "captured_at",
+    ).where(F.col("symbol").isNotNull())
+
+
 def read_history_raw(spark: SparkSession, path: str) -> DataFrame:
     """All history rows under the declared schema, NaN values nulled."""
     df = spark.read.schema(HISTORY_SCHEMA).parquet(path)
     return df.select("symbol", "obs_ts", nan_to_null("value").alias("value"), "ingested_at", "seq")
 
 
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_history(spark: SparkSession, data_dir: str, table: str = HISTORY_TABLE) -> DataFrame:
     """History rows with both a symbol and an observation time."""
-    return read_history_raw(spark, table_path(data_dir, HISTORY_TABLE)).where(
+    return read_history_raw(spark, table_path(data_dir, table)).where(
         F.col("symbol").isNotNull() & F.col("obs_ts").isNotNull()
     )
 

@@ -38,6 +38,15 @@ SNAPSHOT_SCHEMA = T.StructType(
 )
 SNAPSHOT_COLUMNS = [f.name for f in SNAPSHOT_SCHEMA.fields]
 
+STOCK_DOUBLE_COLUMNS = [c for c in SNAPSHOT_DOUBLE_COLUMNS if c not in ("max_supply", "price_btc")]
+STOCK_CATEGORY_COLUMNS = ["sector", "exchange", "listing_status", "country", "social_sentiment"]
+STOCK_SNAPSHOT_SCHEMA = T.StructType(
+    [T.StructField("symbol", T.StringType())]
+    + [T.StructField(c, T.DoubleType()) for c in STOCK_DOUBLE_COLUMNS]
+    + [T.StructField(c, T.StringType()) for c in STOCK_CATEGORY_COLUMNS]
+    + [T.StructField("captured_at", T.TimestampType())]
+)
+
 HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
