@@ -111,7 +111,11 @@ def ingest_price_history(spark: SparkSession, data_dir: str, out_dir: str | None
     copy of every row. Returns the clean table as stored.
     """
     out = job_dir(spark, "ingest_price_history", out_dir, data_dir)
-    raw = read_history_raw(spark, table_path(data_dir, HISTORY_TABLE))
+    return store_history(read_history_raw(spark, table_path(data_dir, HISTORY_TABLE)), out)
+
+
+def store_history(raw: DataFrame, out: str) -> DataFrame:
+    """Writes the rows with a symbol and a time, and the others apart; returns the former."""
     reason = (
         F.when(F.col("symbol").isNull() & F.col("obs_ts").isNull(), F.lit("null symbol and obs_ts"))
         .when(F.col("symbol").isNull(), F.lit("null symbol"))

@@ -17,7 +17,11 @@ ID, NAME, SYMBOL, SHARPE, MDD = "_c0", "_c2", "_c3", "_c17", "_c21"
 
 def sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data rows of the sheet: every file's first stored row (a second header) dropped."""
-    return read_metrics_sheet(spark, table_path(data_dir, METRICS_TABLE)).where(F.col("_row") > 0)
+    return data_rows(read_metrics_sheet(spark, table_path(data_dir, METRICS_TABLE)))
+
+
+def data_rows(sheet: DataFrame) -> DataFrame:
+    return sheet.where(F.col("_row") > 0)
 
 
 def typed_metrics(rows: DataFrame) -> DataFrame:
@@ -49,7 +53,12 @@ def ingest_metrics_sheet(spark: SparkSession, data_dir: str, out_dir: str | None
     stored ``<out>/metrics`` table.
     """
     out = job_dir(spark, "ingest_metrics_sheet", out_dir, data_dir)
-    typed = typed_metrics(sheet_rows(spark, data_dir)).where(F.col("symbol").isNotNull())
+    return store_metrics(sheet_rows(spark, data_dir), out)
+
+
+def store_metrics(rows: DataFrame, out: str) -> DataFrame:
+    """Writes the typed rows, and those with an unreadable number once more apart; returns the former."""
+    typed = typed_metrics(rows).where(F.col("symbol").isNotNull())
     write_table(typed.where(F.col("_bad")).drop("_bad"), f"{out}/quarantine")
     return write_table(typed.drop("_bad"), f"{out}/metrics")
 

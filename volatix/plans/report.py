@@ -8,13 +8,13 @@ from pyspark.sql import types as T
 
 from volatix.functions.numeric import is_finite, safe_divide, zero_non_finite
 from volatix.operators.latest import latest_per_key
-from volatix.plans.history import PROFILE_COLUMNS, daily_closes, dedupe_history, history_profile
-from volatix.plans.metrics import metrics_table
-from volatix.plans.snapshot import current_snapshot, encode_categories, features_from_snapshot, with_volatility_labels
+from volatix.plans.history import PROFILE_COLUMNS, daily_closes, dedupe_history, history_profile, profile_history, store_history
+from volatix.plans.metrics import data_rows, metrics_table, store_metrics
+from volatix.plans.snapshot import current_snapshot, encode_categories, features_from_snapshot, store_snapshot, with_volatility_labels
 from volatix.plans import sql_views as _q
 from volatix.plans.snapshot import SNAPSHOT_FEATURES_BODY as _SNAPSHOT_FEATURES_BODY
-from volatix.session import job_dir
-from volatix.sources.readers import read_history, read_snapshot
+from volatix.session import fresh_dir, job_dir
+from volatix.sources.readers import read_history, read_history_csv, read_metrics_csv, read_snapshot, read_snapshot_csv
 from volatix.sources.schemas import CATEGORY_COLUMNS, SNAPSHOT_DOUBLE_COLUMNS
 from volatix.sources.sinks import read_csv, write_csv, write_table
 
@@ -106,9 +106,13 @@ MODEL_TABLE_SNAPSHOT = [
 
 
 def model_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled model table (not written): encoded, labelled snapshot rows
-    joined with the history profile and the metrics rows on the exact symbol."""
-    snap = read_snapshot(spark, data_dir)
+    """The labelled model table of the tables in ``data_dir`` (not written)."""
+    return join_model_table(read_snapshot(spark, data_dir), history_profile(spark, data_dir), metrics_table(spark, data_dir))
+
+
+def join_model_table(snap: DataFrame, prof: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Encoded, labelled snapshot rows joined with the history profile and the
+    metrics rows on the exact symbol."""
     labelled = with_volatility_labels(encode_categories(snap))
     left = labelled.select(
         *MODEL_TABLE_SNAPSHOT,
@@ -121,8 +125,6 @@ def model_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "vola_score_30",
         "avg_volatility",
     )
-    prof = history_profile(spark, data_dir)
-    metrics = metrics_table(spark, data_dir)
     joined = left.join(prof, "symbol", "inner").join(metrics, "symbol", "inner")
     return joined.select(*left.columns, *PROFILE_COLUMNS[1:], "id", "name", "sharpe_ratio", "mdd")
 
@@ -133,6 +135,22 @@ def build_model_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(model_table_rows(spark, data_dir), f"{out}/model_table")
 
 
+def model_table_from_files(
+    spark: SparkSession, snapshot_path: str, history_path: str, metrics_path: str, out_dir: str | None = None
+) -> DataFrame:
+    """The labelled model table from three folders of CSV files with headers.
+
+    Rows are cleaned and set aside as by the three ingest jobs, whose tables are
+    written below ``out_dir`` (a new folder by default) beside the model table.
+    """
+    out = out_dir or fresh_dir(spark, "model_table_from_files")
+    snapshot = store_snapshot(read_snapshot_csv(spark, snapshot_path), f"{out}/snapshot")
+    history = store_history(read_history_csv(spark, history_path), f"{out}/history")
+    metrics = store_metrics(data_rows(read_metrics_csv(spark, metrics_path)), f"{out}/metrics")
+    profile = profile_history(history.select("symbol", "obs_ts", "seq", "value"))
+    return write_table(join_model_table(snapshot, profile, metrics), f"{out}/model_table")
+
+
 def snapshot_price_check(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
     """Each asset's current snapshot price against its latest daily close."""
     current = current_snapshot(read_snapshot(spark, data_dir)).select("symbol", "price_usd")

@@ -134,7 +134,11 @@ def ingest_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Returns the clean table as stored.
     """
     out = job_dir(spark, "ingest_snapshot", out_dir, data_dir)
-    raw = read_snapshot_raw(spark, table_path(data_dir, SNAPSHOT_TABLE))
+    return store_snapshot(read_snapshot_raw(spark, table_path(data_dir, SNAPSHOT_TABLE)), out)
+
+
+def store_snapshot(raw: DataFrame, out: str) -> DataFrame:
+    """Writes the rows with a symbol, and those without one apart; returns the former."""
     write_table(raw.where(F.col("symbol").isNull()).withColumn("reason", F.lit("null symbol")), f"{out}/quarantine")
     return write_table(raw.where(F.col("symbol").isNotNull()), f"{out}/snapshot")
 

@@ -26,6 +26,7 @@ from volatix.sources.schemas import (
     STOCK_DOUBLE_COLUMNS,
     STOCK_SNAPSHOT_SCHEMA,
 )
+from volatix.sources.sinks import read_csv
 
 SNAPSHOT_TABLE = "coin_snapshot"
 HISTORY_TABLE = "coin_history"
@@ -36,7 +37,10 @@ STOCK_HISTORY_TABLE = "stock_history"
 
 def read_snapshot_raw(spark: SparkSession, path: str) -> DataFrame:
     """All snapshot rows under the declared schema, NaN and empty text nulled."""
-    df = spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+    return clean_snapshot(spark.read.schema(SNAPSHOT_SCHEMA).parquet(path))
+
+
+def clean_snapshot(df: DataFrame) -> DataFrame:
     return df.select(
         empty_to_null("symbol").alias("symbol"),
         *[nan_to_null(c).alias(c) for c in SNAPSHOT_DOUBLE_COLUMNS],
@@ -63,7 +67,10 @@ def read_stock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_history_raw(spark: SparkSession, path: str) -> DataFrame:
     """All history rows under the declared schema, NaN values nulled."""
-    df = spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    return clean_history(spark.read.schema(HISTORY_SCHEMA).parquet(path))
+
+
+def clean_history(df: DataFrame) -> DataFrame:
     return df.select("symbol", "obs_ts", nan_to_null("value").alias("value"), "ingested_at", "seq")
 
 
@@ -87,3 +94,26 @@ def read_metrics_sheet(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.row_index").alias("_row"),
         F.col("_metadata.file_path").alias("_file"),
     )
+
+
+def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``read_snapshot_raw`` for a folder of CSV files."""
+    return clean_snapshot(read_csv(spark, path, SNAPSHOT_SCHEMA))
+
+
+def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``read_history_raw`` for a folder of CSV files."""
+    return clean_history(read_csv(spark, path, HISTORY_SCHEMA))
+
+
+def read_metrics_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``read_metrics_sheet`` for CSV files; columns are taken by position.
+
+    One task reads a file from its start, so the ids that Spark gives rows
+    rise along the file, and the smallest marks its first row.
+    """
+    rows = read_csv(spark, path, METRICS_SHEET_SCHEMA).select(
+        *METRICS_SHEET_COLUMNS, F.monotonically_increasing_id().alias("_id"), F.col("_metadata.file_path").alias("_file")
+    )
+    first = rows.groupBy("_file").agg(F.min("_id").alias("_first"))
+    return rows.join(first, "_file").select(*METRICS_SHEET_COLUMNS, (F.col("_id") - F.col("_first")).alias("_row"), "_file")

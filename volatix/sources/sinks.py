@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+CSV_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as parquet at ``path`` (replacing it) and return the stored rows."""
     writer = df.write.mode("overwrite")
@@ -25,16 +28,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as UTF-8 CSV with a header, quoting where needed.
+def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
+    """Write ``df`` as UTF-8 CSV, by default with a header, quoting where needed.
 
-    Doubles are written in Java's shortest round-trip form, so reading back
-    with the same schema gives the same doubles.
+    Doubles are written in Java's shortest round-trip form and times with
+    their microseconds, so reading back with the same schema gives the same values.
     """
     (
         df.write.mode("overwrite")
-        .option("header", "true")
+        .option("header", str(header).lower())
         .option("encoding", "UTF-8")
+        .option("timestampFormat", CSV_TIMES)
         .option("quoteAll", "false")
         .option("escape", '"')
         .option("emptyValue", '""')
@@ -46,11 +50,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder written by ``write_csv`` back under ``schema``."""
+    """Read a folder of CSV files with headers, such as ``write_csv`` writes, under ``schema``.
+
+    Texts may hold line breaks, so each file is read by one task.
+    """
     return (
         spark.read.schema(schema)
         .option("header", "true")
         .option("encoding", "UTF-8")
+        .option("timestampFormat", CSV_TIMES)
         .option("escape", '"')
         .option("multiLine", "true")
         .option("nullValue", "")
