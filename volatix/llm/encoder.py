@@ -9,6 +9,8 @@ of each piece are kept. The ids joined are those of the whole text.
 from __future__ import annotations
 
 import re
+import string
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -16,28 +18,40 @@ from tokenizers import Tokenizer
 SPACE_RUN = re.compile(r"\s ")
 BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 INSIDE_WORD = re.compile(r"(?<=[^\W\d_])(?=[!-/:-@\[-^`{-~])|(?<=\S)(?=\s)")
+MARKS = frozenset(string.punctuation) - {"_"}
 LONG_PIECE = 200
 
 
 class _Remembered(dict):
-    """Ids of texts as bytes; an unknown text is encoded on first use."""
+    """Ids of texts as bytes; an unknown text is encoded on first use.
+
+    ``age`` starts afresh but keeps what was there for one more turn, so
+    frequent texts stay while those met once go.
+    """
 
     def __init__(self, encode):
         super().__init__()
         self.encode = encode
+        self.before: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
-        ids = self.encode(text)
+        ids = self.before.get(text)
+        if ids is None:
+            ids = self.encode(text)
         if len(text) <= LONG_PIECE:
             self[text] = ids
         return ids
 
+    def age(self) -> None:
+        self.before = dict(self)
+        self.clear()
+
 
 class TextEncoder:
     """Encodes texts as arrays of unsigned 32-bit ids, without special tokens.
 
-    At most ``remembered`` words are kept in memory; beyond that the memory
-    starts afresh.
+    At most twice ``remembered`` words are kept in memory, and as many pieces of
+    the unusual ones.
     """
 
     def __init__(self, tokenizer_file: str, remembered: int = 600_000):
@@ -45,10 +59,19 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
         self.pieces = _Remembered(self._library_ids)
-        self.words = _Remembered(lambda word: b"".join([self.pieces[p] for p in INSIDE_WORD.split(" " + word)]))
+        self.words = _Remembered(self._word_ids)
 
     def _library_ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _word_ids(self, word: str) -> bytes:
+        """The ids of a space and ``word``. Most words are letters, with at
+        most one punctuation mark behind, and need no search for cuts."""
+        if word.isalpha():
+            return self._library_ids(" " + word)
+        if word[-1:] in MARKS and word[:-1].isalpha():
+            return self.words[word[:-1]] + self.pieces[word[-1]]
+        return b"".join([self.pieces[p] for p in INSIDE_WORD.split(" " + word)])
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text``; none for a null or empty text."""
@@ -59,9 +82,9 @@ class TextEncoder:
             rest = [piece[1:] for piece in rest]
         else:
             first, *rest = text.split(" ")
-        if len(self.words) > self.remembered or len(self.pieces) > self.remembered:
-            self.words.clear()
-            self.pieces.clear()
+        for memory in (self.words, self.pieces):
+            if len(memory) > self.remembered:
+                memory.age()
         ids = (self.pieces[first] if first else b"") + b"".join(map(self.words.__getitem__, rest))
         return np.frombuffer(ids, np.uint32)
 
