@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 
 from volatix.llm import (
-    byte_bpe, byte_passages, main_text, near_copies, nearest, packing, quality_rules, repeats, token_shards, url_filter, word_passages,
+    byte_bpe, byte_passages, encoder, main_text, near_copies, nearest, packing, quality_rules, repeats, token_shards, url_filter, word_passages,
 )
 from volatix.llm.components import connected_components
 
@@ -83,8 +83,10 @@ def test_byte_bpe_equals_the_public_library_and_decodes(docs):
     ranks = byte_bpe.read_ranks(os.path.join(folder(), "byte_bpe_multi_50k.tiktoken"))
     library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     for most_words in (100, 10**6):  # most words in place, and none
-        rows = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks, most_words=most_words), ranks).collect()
+        apart = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks, most_words=most_words), ranks).collect()
+        rows = byte_bpe.encode_texts(docs, ranks, most_words=most_words, decoded=True).collect()
         known = dict(texts())
+        assert sorted(rows) == sorted(apart)
         for r in rows:
             assert list(np.frombuffer(r.ids, np.uint32)) == library.encode_ordinary(known[r.doc_id] or "")
             assert bytes(r.decoded).decode() == (known[r.doc_id] or "")
@@ -182,3 +184,10 @@ def test_components_and_empty_tables(spark, docs):
     assert word_passages.without_repeated_passages(none).count() == 0
     assert byte_passages.without_repeated_bytes(none).count() == 0
     assert main_text.extract_main_text(none.selectExpr("doc_id page_id", "text url", "text html")).count() == 0
+
+
+def test_encoder_gives_the_same_ids_when_its_memory_is_full():
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        own = encoder.TextEncoder(os.path.join(folder(), name), remembered=10)
+        for _, text in texts() * 2:
+            assert list(own.encode(text)) == own.tokenizer.encode(text or "", add_special_tokens=False).ids
