@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from volatix.operators.split import exact_holdout
+from volatix.operators.split import exact_holdout, folds
 
 
 def _split(spark, symbols, partitions=4, seed=101):
@@ -39,3 +41,12 @@ def test_repeated_keys_count_once(spark):
 def test_seed_changes_membership(spark):
     symbols = [f"S{i:04d}" for i in range(200)]
     assert _split(spark, symbols, seed=101) != _split(spark, symbols, seed=7)
+
+
+def test_folds_differ_by_at_most_one_key(spark):
+    keys = spark.range(1003).select(F.col("id").cast("string").alias("k"))
+    first = {r["k"]: r["fold"] for r in folds(keys, "k").collect()}
+    again = {r["k"]: r["fold"] for r in folds(keys.orderBy(F.desc("k")).repartition(3), "k").collect()}
+    sizes = Counter(first.values())
+    assert first == again and len(first) == 1003
+    assert set(sizes) == set(range(5)) and max(sizes.values()) - min(sizes.values()) == 1

@@ -1,6 +1,6 @@
 """Reusable DataFrame operators."""
 
-from volatix.operators.encoding import category_dictionary, encode_with_dictionary, rank_codes
+from volatix.operators.encoding import category_dictionary, encode_with_dictionary
 from volatix.operators.latest import latest_per_key
 from volatix.operators.rolling import rolling_stddev, sequence_chunks, time_chunks
 from volatix.operators.scaling import fit_scaling, scaled
@@ -12,7 +12,6 @@ __all__ = [
     "exact_holdout",
     "fit_scaling",
     "latest_per_key",
-    "rank_codes",
     "rolling_stddev",
     "scaled",
     "sequence_chunks",

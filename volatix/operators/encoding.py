@@ -8,73 +8,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from volatix.operators.positions import number_in_order
+
 
 def category_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, value, code)``: zero-based rank of each distinct
-    non-null text among its column's distinct texts.
+    non-null value among its column's distinct values.
 
     The unpivot is followed by a distinct, which Spark runs as a partial
-    aggregate, so only distinct values per map task are shuffled.
+    aggregate, so only distinct values per map task are shuffled. One
+    distributed sort ranks all columns together, however many values they have.
     """
     long = df.select(*columns).unpivot([], list(columns), "column_name", "value")
-    distinct = long.where(F.col("value").isNotNull()).distinct()
-    rank = Window.partitionBy("column_name").orderBy("value")
-    return distinct.select(
-        "column_name", "value", (F.row_number().over(rank) - 1).cast("int").alias("code")
-    )
-
-
-# Dictionaries up to this many entries are shipped inside the plan as literal
-# maps; larger ones are joined.
-INLINE_DICTIONARY_LIMIT = 20_000
+    numbered = number_in_order(long.where(F.col("value").isNotNull()).distinct(), ["column_name", "value"])
+    # One row for each column: safe to broadcast.
+    first = numbered.groupBy("column_name").agg(F.min("position").alias("_first"))
+    code = (F.col("position") - F.col("_first")).cast("int").alias("code")
+    return numbered.join(F.broadcast(first), "column_name").select("column_name", "value", code)
 
 
-def encode_with_dictionary(
-    df: DataFrame,
-    dictionary: DataFrame,
-    columns: Sequence[str],
-    missing_code: int = -1,
-    inline_limit: int = INLINE_DICTIONARY_LIMIT,
-) -> DataFrame:
-    """Replace each text column by its code; null text gives ``missing_code``.
+def encode_with_dictionary(df: DataFrame, dictionary: DataFrame, columns: Sequence[str], missing_code: int = -1) -> DataFrame:
+    """Replace each column's values by their codes; null and unlisted ones give ``missing_code``.
 
-    The dictionary has one entry per distinct text. When its size, checked
-    first with a bounded ``limit``, is at most ``inline_limit`` entries, it
-    is fetched once and applied as a literal map lookup in a single narrow
-    projection -- no join and no shuffle of ``df``. Otherwise each column is
-    left-joined with its slice of the dictionary.
+    Each column is joined with its part of the dictionary. Pass a stored one,
+    partitioned by ``column_name``: Spark then knows the size of each part and
+    broadcasts the small ones, which leaves ``df`` unshuffled.
     """
-    probe = dictionary.limit(inline_limit + 1).collect()
-    if len(probe) <= inline_limit:
-        maps: dict[str, list] = {c: [] for c in columns}
-        for r in probe:
-            if r["column_name"] in maps:
-                maps[r["column_name"]] += [F.lit(r["value"]), F.lit(int(r["code"]))]
-        lookups = {
-            c: F.coalesce(F.create_map(*maps[c])[F.col(c)] if maps[c] else F.lit(None), F.lit(missing_code))
-            for c in columns
-        }
-        return df.select(*[lookups[c].cast("int").alias(c) if c in columns else F.col(c) for c in df.columns])
     out = df
     for c in columns:
-        d = dictionary.where(F.col("column_name") == F.lit(c)).select(
-            F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}")
-        )
-        out = out.join(d, out[c] == d[f"_v_{c}"], "left")
-    return out.select(
-        *[
-            F.coalesce(F.col(f"_code_{c}"), F.lit(missing_code)).cast("int").alias(c) if c in columns else F.col(c)
-            for c in df.columns
-        ]
-    )
-
-
-def rank_codes(df: DataFrame, column: str, out_column: str) -> DataFrame:
-    """Add ``out_column``: zero-based rank of ``column``'s value among its
-    distinct values (nulls excluded), in ascending order."""
-    distinct = df.select(F.col(column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    ranked = distinct.select("_k", (F.row_number().over(Window.orderBy("_k")) - 1).cast("int").alias(out_column))
-    return df.join(ranked, df[column] == ranked["_k"], "left").drop("_k")
+        part = dictionary.where(F.col("column_name") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
+        out = out.join(part, F.col(c) == F.col(f"_v_{c}"), "left")
+    codes = {c: F.coalesce(F.col(f"_code_{c}"), F.lit(missing_code)).cast("int").alias(c) for c in columns}
+    return out.select(*[codes.get(c, F.col(c)) for c in df.columns])

@@ -14,11 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from volatix.session import checkpoint_dir
+
 _LOCAL_BITS = 33
 
 
 def number_in_order(df: DataFrame, order: Sequence[Column | str], position_col: str = "position") -> DataFrame:
     """Add a 1-based ``position_col`` following ``order`` (ties must be broken by the caller)."""
+    checkpoint_dir(df.sparkSession)
     stamped = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     stored = stamped.checkpoint(eager=True)
     pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)

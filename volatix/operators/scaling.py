@@ -31,8 +31,3 @@ def scaled(column: str | Column, mean: float, std: float) -> Column:
     if std == 0.0:
         return F.lit(0.0)
     return (c - F.lit(mean)) / F.lit(std)
-
-
-def scaled_by_group(column: str, mean_col: str, std_col: str) -> Column:
-    """Like ``scaled`` with statistics held in columns (e.g. per-split stats)."""
-    return F.when(F.col(std_col) == 0, F.lit(0.0)).otherwise((F.col(column) - F.col(mean_col)) / F.col(std_col))

@@ -1,7 +1,8 @@
-"""An exact, reproducible hold-out split without a global sort.
+"""Exact, reproducible hold-out splits and folds without a global sort.
 
 Every key gets a 64-bit hash of (seed, key). The keys with the smallest
-hashes are held out, exactly ``ceil(fraction x n)`` of them. Instead of
+hashes are held out, exactly ``ceil(fraction x n)`` of them; folds take the
+keys in turn. Instead of
 sorting all keys in one task, keys are bucketed by the top bits of the hash;
 a bounded table of bucket counts gives each bucket its offset, and ranks are
 taken within buckets in parallel. The result depends only on the set of keys
@@ -18,15 +19,8 @@ from pyspark.sql import functions as F
 BUCKET_BITS = 16
 
 
-def exact_holdout(
-    keys: DataFrame,
-    key_col: str,
-    fraction: float = 0.35,
-    seed: int = 101,
-    flag_col: str = "held_out",
-) -> DataFrame:
-    """``(key, flag)`` for each distinct key of ``keys``; ``ceil(fraction x n)`` are True."""
-    frac = Fraction(str(fraction)).limit_denominator(1_000_000)
+def _hash_ranks(keys: DataFrame, key_col: str, seed: int) -> DataFrame:
+    """``(key, _rank, _n)``: each distinct key's place by hash, from 1, and their number."""
     h = F.xxhash64(F.lit(int(seed)), F.col(key_col))
     hashed = keys.select(key_col).distinct().select(key_col, h.alias("_h"))
     hashed = hashed.withColumn("_b", F.shiftright(F.col("_h"), 64 - BUCKET_BITS))
@@ -40,8 +34,24 @@ def exact_holdout(
         F.sum("_cnt").over(whole).alias("_n"),
     )
     within = Window.partitionBy("_b").orderBy("_h", key_col)
-    ranked = hashed.join(F.broadcast(offsets), "_b").withColumn(
-        "_rank", F.col("_off") + F.row_number().over(within)
+    return hashed.join(F.broadcast(offsets), "_b").select(
+        key_col, (F.col("_off") + F.row_number().over(within)).alias("_rank"), "_n"
     )
+
+
+def exact_holdout(
+    keys: DataFrame,
+    key_col: str,
+    fraction: float = 0.35,
+    seed: int = 101,
+    flag_col: str = "held_out",
+) -> DataFrame:
+    """``(key, flag)`` for each distinct key of ``keys``; ``ceil(fraction x n)`` are True."""
+    frac = Fraction(str(fraction)).limit_denominator(1_000_000)
     k = F.floor((F.col("_n") * F.lit(frac.numerator) + F.lit(frac.denominator - 1)) / F.lit(frac.denominator))
-    return ranked.select(key_col, (F.col("_rank") <= k).alias(flag_col))
+    return _hash_ranks(keys, key_col, seed).select(key_col, (F.col("_rank") <= k).alias(flag_col))
+
+
+def folds(keys: DataFrame, key_col: str, n_folds: int = 5, seed: int = 101, fold_col: str = "fold") -> DataFrame:
+    """``(key, fold)`` for each distinct key, from 0; the sizes of the folds differ by at most one."""
+    return _hash_ranks(keys, key_col, seed).select(key_col, (F.col("_rank") % n_folds).cast("int").alias(fold_col))

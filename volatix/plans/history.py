@@ -18,7 +18,7 @@ from volatix.operators.latest import latest_per_key
 from volatix.operators.positions import top_k_in_order
 from volatix.plans import sql_views as _q
 from volatix.operators.rolling import CHUNK, rolling_stddev, sequence_chunks, time_chunks
-from volatix.session import job_dir, table_path
+from volatix.session import run_dir, table_path
 from volatix.sources.readers import HISTORY_TABLE, read_history, read_history_raw
 from volatix.sources.sinks import write_table
 
@@ -110,7 +110,7 @@ def ingest_price_history(spark: SparkSession, data_dir: str, out_dir: str | None
     Each write replaces its folder, so a rerun after a stop leaves exactly one
     copy of every row. Returns the clean table as stored.
     """
-    out = job_dir(spark, "ingest_price_history", out_dir, data_dir)
+    out = run_dir(spark, "ingest_price_history", out_dir)
     return store_history(read_history_raw(spark, table_path(data_dir, HISTORY_TABLE)), out)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from volatix.functions.numeric import is_missing_token, sheet_number, sheet_number_unparseable
 from volatix.plans import sql_views as _q
-from volatix.session import job_dir, table_path
+from volatix.session import run_dir, table_path
 from volatix.sources.readers import METRICS_TABLE, read_metrics_sheet
 from volatix.sources.sinks import write_table
 
@@ -52,7 +52,7 @@ def ingest_metrics_sheet(spark: SparkSession, data_dir: str, out_dir: str | None
     null number and are also written to ``<out>/quarantine``. Returns the
     stored ``<out>/metrics`` table.
     """
-    out = job_dir(spark, "ingest_metrics_sheet", out_dir, data_dir)
+    out = run_dir(spark, "ingest_metrics_sheet", out_dir)
     return store_metrics(sheet_rows(spark, data_dir), out)
 
 

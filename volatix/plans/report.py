@@ -13,7 +13,7 @@ from volatix.plans.metrics import data_rows, metrics_table, store_metrics
 from volatix.plans.snapshot import current_snapshot, encode_categories, features_from_snapshot, store_snapshot, with_volatility_labels
 from volatix.plans import sql_views as _q
 from volatix.plans.snapshot import SNAPSHOT_FEATURES_BODY as _SNAPSHOT_FEATURES_BODY
-from volatix.session import fresh_dir, job_dir
+from volatix.session import fresh_dir, run_dir
 from volatix.sources.readers import read_history, read_history_csv, read_metrics_csv, read_snapshot, read_snapshot_csv
 from volatix.sources.schemas import CATEGORY_COLUMNS, SNAPSHOT_DOUBLE_COLUMNS
 from volatix.sources.sinks import read_csv, write_csv, write_table
@@ -72,13 +72,13 @@ def snapshot_history_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Main report: snapshot features beside the history profile, every missing or
     infinite number zeroed, written to ``<out>/report`` (a rerun replaces it)."""
-    out = job_dir(spark, "volatility_report", out_dir, data_dir)
+    out = run_dir(spark, "volatility_report", out_dir)
     return write_table(volatility_report_rows(spark, data_dir), f"{out}/report")
 
 
 def export_volatility_report_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the report as CSV with a header and return the files read back."""
-    out = job_dir(spark, "export_volatility_report_csv", out_dir, data_dir)
+    out = run_dir(spark, "export_volatility_report_csv", out_dir)
     report = volatility_report_rows(spark, data_dir)
     write_csv(report, f"{out}/csv")
     return read_csv(spark, f"{out}/csv", report.schema)
@@ -131,7 +131,7 @@ def join_model_table(snap: DataFrame, prof: DataFrame, metrics: DataFrame) -> Da
 
 def build_model_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble and write the labelled model table to ``<out>/model_table``."""
-    out = job_dir(spark, "build_model_table", out_dir, data_dir)
+    out = run_dir(spark, "build_model_table", out_dir)
     return write_table(model_table_rows(spark, data_dir), f"{out}/model_table")
 
 

@@ -8,13 +8,17 @@ All three forests predict the volatility label ``avg_volatility``:
 
 The model table is written first, so the split, the scaling statistics and
 the three fits read a stored table rather than re-running the joins and the
-rolling windows. Training data is hash-partitioned by symbol into a fixed
-number of partitions and sorted within them, so a seeded forest is the same
-in every run.
+rolling windows. Training data is hash-partitioned by symbol, into partitions
+whose number follows from the number of rows, and sorted within them, so a
+seeded forest is the same in every run.
+
+Trained models are saved under a name made from their training rows and
+settings. Jobs that need the same models load them; changed rows give new ones.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -29,17 +33,20 @@ from volatix.functions.numeric import nan_to_null
 from volatix.operators.positions import number_in_order
 from volatix.operators.scaling import fit_scaling, scaled
 from volatix.operators.split import exact_holdout
+from volatix.plans.maintenance import batch_id
 from volatix.plans.report import model_table_rows, volatility_report_rows
-from volatix.session import job_dir
+from volatix.plans.snapshot import stored_dictionary
+from volatix.session import output_root, run_dir
+from volatix.sources.readers import read_snapshot
 from volatix.sources.sinks import write_table
 
 SEED = 101
 TEST_FRACTION = 0.35
 N_TREES = 500
-MAX_DEPTH = 5
+MAX_DEPTH = 3
 MIN_LEAF_ROWS = 5
 MAX_MEMORY_MB = 1024
-TRAIN_PARTITIONS = 8
+ROWS_PER_PARTITION = 10_000
 
 ISSUER_FEATURES = [
     "algorithm",
@@ -78,7 +85,6 @@ class Settings:
     n_trees: int = N_TREES
     max_depth: int = MAX_DEPTH
     min_leaf_rows: int = MIN_LEAF_ROWS
-    train_partitions: int = TRAIN_PARTITIONS
 
 
 # --------------------------------------------------------------------------
@@ -144,15 +150,15 @@ def prepare(spark: SparkSession, data_dir: str, root: str, settings: Settings) -
 # --------------------------------------------------------------------------
 
 
-def _assembled(df: DataFrame, model: RiskModel) -> DataFrame:
+def assembled(df: DataFrame, model: RiskModel) -> DataFrame:
     return VectorAssembler(
         inputCols=[f"{f}_z" for f in model.features], outputCol=f"_x_{model.name}", handleInvalid="error"
     ).transform(df)
 
 
-def _training_rows(matrix: DataFrame, settings: Settings) -> DataFrame:
+def training_rows(matrix: DataFrame) -> DataFrame:
     train = matrix.where(~F.col("held_out")).withColumn("_label", F.col("avg_volatility").cast("double"))
-    return train.repartition(settings.train_partitions, "symbol").sortWithinPartitions("symbol")
+    return train.repartition(8 + train.count() // ROWS_PER_PARTITION, "symbol").sortWithinPartitions("symbol")
 
 
 def fit_forest(train: DataFrame, model: RiskModel, settings: Settings) -> RandomForestClassificationModel:
@@ -170,7 +176,7 @@ def fit_forest(train: DataFrame, model: RiskModel, settings: Settings) -> Random
         maxMemoryInMB=MAX_MEMORY_MB,
         minInstancesPerNode=settings.min_leaf_rows,
     )
-    return forest.fit(_assembled(train, model))
+    return forest.fit(assembled(train, model))
 
 
 def predict(
@@ -179,7 +185,7 @@ def predict(
     """Add ``risk_score1..3`` (ints) and their unrounded mean ``risk_score``."""
     out = df
     for m in models:
-        out = fitted[m.name].transform(_assembled(out, m))
+        out = fitted[m.name].transform(assembled(out, m))
         out = out.withColumn(m.score_col, F.col(f"_p_{m.name}").cast("int"))
         out = out.drop(f"_x_{m.name}", f"_p_{m.name}", f"_raw_{m.name}", f"_prob_{m.name}")
     return out.withColumn(
@@ -192,7 +198,7 @@ def train_all(
 ) -> dict[str, RandomForestClassificationModel]:
     """Fit the three forests concurrently: each fit is a sequence of small
     jobs, so running them side by side keeps the executors busy."""
-    train = _training_rows(matrix, settings).cache()
+    train = training_rows(matrix).cache()
     try:
         with ThreadPoolExecutor(max_workers=len(models)) as pool:
             futures = {m.name: pool.submit(fit_forest, train, m, settings) for m in models}
@@ -226,6 +232,34 @@ def load_models(spark: SparkSession, root: str):
     return fitted, stats
 
 
+@dataclass
+class Trained:
+    folder: str
+    prepared: Prepared
+    fitted: dict[str, RandomForestClassificationModel]
+
+
+def trained_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings | None = None
+) -> Trained:
+    """The three forests for the tables in ``data_dir``, saved with their
+    scaling statistics and category codes.
+
+    With ``out_dir`` they are trained anew and saved there. Otherwise those
+    saved earlier for the same training rows and settings are loaded, if any.
+    """
+    settings = settings or Settings()
+    prepared = prepare(spark, data_dir, run_dir(spark, "risk_models", out_dir), settings)
+    key = hashlib.sha1(repr(settings).encode()).hexdigest()[:12]
+    folder = prepared.root if out_dir else f"{output_root(spark)}/risk_models/{key}/{batch_id(prepared.raw)}"
+    if not out_dir and has_models(spark, folder):
+        return Trained(folder, prepared, load_models(spark, folder)[0])
+    fitted = train_all(prepared.matrix, settings)
+    stored_dictionary(read_snapshot(spark, data_dir), ISSUER_FEATURES, f"{folder}/models/codes")
+    save_models(spark, folder, fitted, prepared.stats, settings)
+    return Trained(folder, prepared, fitted)
+
+
 SCORE_COLUMNS = ["symbol", "risk_score1", "risk_score2", "risk_score3", "risk_score"]
 
 
@@ -236,7 +270,7 @@ SCORE_COLUMNS = ["symbol", "risk_score1", "risk_score2", "risk_score3", "risk_sc
 
 def holdout_split(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """The shared hold-out split (``symbol, held_out``), written with the quarantined symbols."""
-    root = job_dir(spark, "holdout_split", out_dir, data_dir)
+    root = run_dir(spark, "holdout_split", out_dir)
     model_table = write_table(model_table_rows(spark, data_dir), f"{root}/model_table")
     _, split, conflicts = split_model_rows(model_table, seed)
     write_table(conflicts, f"{root}/quarantine")
@@ -245,7 +279,7 @@ def holdout_split(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def risk_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Standardized features (scaled on training rows) and label of every modelled asset."""
-    prepared = prepare(spark, data_dir, job_dir(spark, "risk_feature_matrix", out_dir, data_dir), Settings())
+    prepared = prepare(spark, data_dir, run_dir(spark, "risk_feature_matrix", out_dir), Settings())
     return prepared.matrix
 
 
@@ -253,12 +287,8 @@ def train_risk_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Fit and save the three forests with their scaling statistics; one summary row per model."""
-    settings = settings or Settings()
-    root = job_dir(spark, "risk_models", out_dir, data_dir)
-    prepared = prepare(spark, data_dir, root, settings)
-    fitted = train_all(prepared.matrix, settings)
-    save_models(spark, root, fitted, prepared.stats, settings)
-    return _training_summary(spark, prepared, fitted, settings)
+    trained = trained_models(spark, data_dir, out_dir, settings)
+    return _training_summary(spark, trained.prepared, trained.fitted, settings or Settings())
 
 
 def _training_summary(spark, prepared: Prepared, fitted, settings: Settings) -> DataFrame:
@@ -287,17 +317,13 @@ def _training_summary(spark, prepared: Prepared, fitted, settings: Settings) ->
 
 
 def _scores(spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings | None) -> tuple[DataFrame, DataFrame]:
-    """Train (saving the models), score held-out assets and write the scores.
+    """Score the held-out assets and write the scores.
 
-    Returns (scores, labelled held-out matrix rows)."""
-    settings = settings or Settings()
-    root = job_dir(spark, "risk_models", out_dir, data_dir)
-    prepared = prepare(spark, data_dir, root, settings)
-    fitted = train_all(prepared.matrix, settings)
-    save_models(spark, root, fitted, prepared.stats, settings)
-    held_out = prepared.matrix.where(F.col("held_out"))
-    scores = write_table(predict(held_out, fitted).select(*SCORE_COLUMNS), f"{root}/scores")
-    return scores, prepared.matrix
+    Returns (scores, labelled matrix rows)."""
+    trained = trained_models(spark, data_dir, out_dir, settings)
+    held_out = trained.prepared.matrix.where(F.col("held_out"))
+    scores = write_table(predict(held_out, trained.fitted).select(*SCORE_COLUMNS), f"{trained.prepared.root}/scores")
+    return scores, trained.prepared.matrix
 
 
 def score_asset_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings | None = None) -> DataFrame:
@@ -308,11 +334,11 @@ def score_asset_risk(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def _single(spark, data_dir, out_dir, settings, model: RiskModel) -> DataFrame:
     settings = settings or Settings()
-    root = job_dir(spark, f"{model.name}_risk", out_dir, data_dir)
+    root = run_dir(spark, f"{model.name}_risk", out_dir)
     prepared = prepare(spark, data_dir, root, settings)
-    train = _training_rows(prepared.matrix, settings)
+    train = training_rows(prepared.matrix)
     fitted = fit_forest(train, model, settings)
-    out = fitted.transform(_assembled(prepared.matrix.where(F.col("held_out")), model))
+    out = fitted.transform(assembled(prepared.matrix.where(F.col("held_out")), model))
     return out.select("symbol", F.col(f"_p_{model.name}").cast("int").alias(model.score_col))
 
 
@@ -336,17 +362,14 @@ def score_asset_risk_as_written(
 ) -> DataFrame:
     """The original scoring quirks: held-out rows scaled by their own statistics
     and the liquidity score replaced by the market score."""
-    settings = settings or Settings()
-    root = job_dir(spark, "risk_models_as_written", out_dir, data_dir)
-    prepared = prepare(spark, data_dir, root, settings)
-    fitted = train_all(prepared.matrix, settings)
-    held = prepared.raw.where(F.col("held_out"))
+    trained = trained_models(spark, data_dir, out_dir, settings)
+    held = trained.prepared.raw.where(F.col("held_out"))
     own_stats = fit_scaling(held, RAW_FEATURES)
-    scored = predict(standardize(held, own_stats), fitted)
+    scored = predict(standardize(held, own_stats), trained.fitted)
     out = scored.withColumn("risk_score2", F.col("risk_score1")).withColumn(
         "risk_score", (F.col("risk_score1") * 2 + F.col("risk_score3")) / F.lit(3.0)
     )
-    return write_table(out.select(*SCORE_COLUMNS), f"{root}/scores")
+    return write_table(out.select(*SCORE_COLUMNS), f"{trained.prepared.root}/scores_as_written")
 
 
 def score_current_assets(
@@ -354,18 +377,18 @@ def score_current_assets(
 ) -> DataFrame:
     """Score every modelled asset, training ones included, with the saved models.
 
-    ``models_dir`` is a folder written by ``train_risk_models``; without one,
-    the models saved for ``data_dir`` are used. Only if there are none are they
-    trained and saved first.
+    ``models_dir`` is a folder written by ``train_risk_models``, whose assets,
+    split and scaling are used; without one, the models for the present rows
+    of ``data_dir`` are loaded, or trained if there are none.
     """
-    root = job_dir(spark, "risk_models", models_dir, data_dir)
-    if models_dir is None and not has_models(spark, root):
-        _scores(spark, data_dir, None, None)
-    fitted, stats = load_models(spark, root)
-    unique, split, _ = split_model_rows(spark.read.parquet(f"{root}/model_table"))
-    matrix = standardize(raw_features(unique, split), stats)
+    if models_dir:
+        fitted, stats = load_models(spark, models_dir)
+        matrix = standardize(spark.read.parquet(f"{models_dir}/raw_features"), stats)
+    else:
+        trained = trained_models(spark, data_dir)
+        fitted, matrix = trained.fitted, trained.prepared.matrix
     out = predict(matrix, fitted).select("symbol", "held_out", *SCORE_COLUMNS[1:])
-    return write_table(out, f"{job_dir(spark, 'score_current_assets', out_dir, data_dir)}/scores")
+    return write_table(out, f"{run_dir(spark, 'score_current_assets', out_dir)}/scores")
 
 
 def _labelled_scores(spark, data_dir, out_dir=None) -> tuple[DataFrame, DataFrame]:

@@ -20,11 +20,11 @@ from volatix.functions.volatility import (
     volatility_label,
 )
 from volatix.operators.encoding import category_dictionary as build_dictionary
-from volatix.operators.encoding import encode_with_dictionary, rank_codes
+from volatix.operators.encoding import encode_with_dictionary
 from volatix.operators.latest import latest_per_key
 from volatix.operators.positions import number_in_order
 from volatix.plans import sql_views as _q
-from volatix.session import job_dir, table_path
+from volatix.session import fresh_dir, run_dir, table_path
 from volatix.sources.readers import SNAPSHOT_TABLE, read_snapshot, read_snapshot_raw
 from volatix.sources.schemas import CATEGORY_COLUMNS, SNAPSHOT_COLUMNS
 from volatix.sources.sinks import write_table
@@ -79,13 +79,19 @@ def with_volatility_labels(
 
 def encode_categories(df: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
     """Replace the category texts by their dictionary codes (-1 for missing)."""
-    return encode_with_dictionary(df, build_dictionary(df, columns), columns)
+    return encode_with_dictionary(df, stored_dictionary(df, columns), columns)
+
+
+def stored_dictionary(df: DataFrame, columns=CATEGORY_COLUMNS, path: str | None = None) -> DataFrame:
+    """The code dictionary of ``columns``, written once so that each column's join reads its own part."""
+    path = path or fresh_dir(df.sparkSession, "category_dictionary")
+    return write_table(build_dictionary(df, columns), path, ["column_name"])
 
 
 def features_from_snapshot(snapshot: DataFrame) -> DataFrame:
     """The labelled snapshot feature table (market cap in the reference coin,
     change ratios, flag, bands, label and the coded algorithm)."""
-    coded = encode_with_dictionary(snapshot, build_dictionary(snapshot, ["algorithm"]), ["algorithm"])
+    coded = encode_categories(snapshot, ["algorithm"])
     labelled = with_volatility_labels(coded)
     return labelled.select(
         "symbol",
@@ -133,7 +139,7 @@ def ingest_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = No
     included, goes to ``<out>/snapshot``. Reruns replace both tables.
     Returns the clean table as stored.
     """
-    out = job_dir(spark, "ingest_snapshot", out_dir, data_dir)
+    out = run_dir(spark, "ingest_snapshot", out_dir)
     return store_snapshot(read_snapshot_raw(spark, table_path(data_dir, SNAPSHOT_TABLE)), out)
 
 
@@ -167,7 +173,7 @@ def encode_categories_as_written(spark: SparkSession, data_dir: str) -> DataFram
     """
     snap = read_snapshot(spark, data_dir).select("symbol", "captured_at", "proof_type")
     coded = encode_categories(snap, ["proof_type"])
-    return rank_codes(coded, "proof_type", "algorithm").select("symbol", "captured_at", "proof_type", "algorithm")
+    return encode_categories(coded.withColumn("algorithm", F.col("proof_type")), ["algorithm"])
 
 
 def volatility_labels(spark: SparkSession, data_dir: str, cutoff: float = LARGE_MOVE_CUTOFF) -> DataFrame:

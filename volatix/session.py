@@ -75,6 +75,13 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """The folder of a job that writes whole tables: ``out_dir`` if given, whose
+    tables a rerun replaces; else a new one, so that what earlier runs returned
+    stays readable."""
+    return out_dir.rstrip("/") if out_dir else fresh_dir(spark, job)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of input table ``name`` in ``data_dir`` (a parquet file or folder)."""
     return os.path.join(data_dir.rstrip("/"), f"{name}.parquet") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.parquet"
