@@ -176,6 +176,22 @@ def test_main_text(spark):
     assert rows == {1: "Head & tail\nOne two three\nFour five", 2: "", 3: "", **{i: f"Text {i}" for i in range(4, 8)}}
 
 
+def host_texts(spark, bodies: list[str]) -> list[str]:
+    """The main texts of the pages of one host."""
+    pages = [(i, "http://c.org/", body) for i, body in enumerate(bodies)]
+    found = main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(2))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_text_of_a_single_page_is_no_template(spark):
+    bodies = [f"<div>Notice</div><h1>Title {i}</h1><p>Text {i}</p>" for i in range(5)]
+    bodies[2] += "<blockquote>Only here</blockquote><p>After it</p>"
+    want = [f"Title {i}\nText {i}" for i in range(5)]
+    want[2] += "\nOnly here\nAfter it"
+    assert host_texts(spark, bodies) == want
+    assert host_texts(spark, [bodies[0]] * 4) == ["Notice\nTitle 0\nText 0"] * 4
+
+
 def test_components_and_empty_tables(spark, docs):
     links = spark.createDataFrame([(i, i + 1) for i in range(20, 60)] + [(5, 5), (9, 7), (7, 8)], "a long, b long")
     assert {r.id: r.component for r in connected_components(links).collect()} == {**{i: 20 for i in range(20, 61)}, 7: 7, 8: 7, 9: 7}

@@ -3,14 +3,15 @@
 A wrapper is a regular expression without alternatives over the elements of a
 host's pages. It starts as one page; every further page is aligned with it.
 Where they differ, an element becomes optional, elements in a row become a
-repeated group, and a differing text becomes a slot. Text that never differs is
-part of the template, such as a notice in a plain box.
+repeated group, and a differing text becomes a slot. Text that never differs,
+on several different pages, is part of the template, such as a notice in a plain box.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Collection
 from difflib import SequenceMatcher
 from html import unescape
 
@@ -114,16 +115,24 @@ def folded(items: list[list]) -> list[list]:
     return out
 
 
-def as_wrapper(node: Element | str) -> list:
-    """A wrapper item: label, repeated, optional, children, digest of a text that never differs."""
+def text_digest(path: str, text: str) -> str:
+    """Stands for a text and the labels of the elements around it."""
+    return xxhash.xxh64_hexdigest(f"{path}\n{text}")
+
+
+def as_wrapper(node: Element | str, page: str, path: str = "") -> list:
+    """A wrapper item: label, repeated, optional, children, digest of a text that
+    never differs, and different pages that have it, ``SURE_PAGES`` at most."""
     if isinstance(node, str):
-        return ["#", False, False, [], xxhash.xxh64_hexdigest(node)]
-    return [node.label, False, False, folded([as_wrapper(child) for child in node.children]), None]
+        return ["#", False, False, [], text_digest(path, node), [page]]
+    path = f"{path}<{node.label}>"
+    return [node.label, False, False, folded([as_wrapper(child, page, path) for child in node.children]), None, []]
 
 
 def aligned(one: list, two: list) -> list:
     """The item that fits whatever either of two items with the same label fits."""
     digest = one[4] if one[4] == two[4] else None
+    on = sorted({*one[5], *two[5]})[:SURE_PAGES] if digest else []
     first, second, children = one[3], two[3], []
     for how, a, b, c, d in SequenceMatcher(None, [x[0] for x in first], [x[0] for x in second], False).get_opcodes():
         if how == "equal":
@@ -132,20 +141,25 @@ def aligned(one: list, two: list) -> list:
             children += [[x[0], x[1], True, *x[3:]] for x in (*first[a:b], *second[c:d])]
     if len(children) > LONGEST_LIST:
         children = sorted(children, key=lambda x: x[0])
-    return [one[0], one[1] or two[1], one[2] or two[2], folded(children), digest]
+    return [one[0], one[1] or two[1], one[2] or two[2], folded(children), digest, on]
 
 
 def written(item: list) -> str:
     """The wrapper as a regular expression, with # for a text slot."""
-    label, repeated, optional, children, digest = item
+    label, repeated, optional, children, digest, _ = item
     inner = "".join(written(child) for child in children)
     body = ("text" if digest else "#") if label == "#" else f"<{label}>{inner}</{label.split()[0]}>"
     return f"({body}){'*' if repeated and optional else '+' if repeated else '?'}" if repeated or optional else body
 
 
-def main_blocks(root: Element, wrapper: list | None = None) -> list[str]:
+def fixed_texts(item: list) -> list[str]:
+    """Digests of the texts that a wrapper has on enough different pages."""
+    return [item[4]] * (len(item[5]) >= SURE_PAGES) + [digest for child in item[3] for digest in fixed_texts(child)]
+
+
+def main_blocks(root: Element, fixed: Collection[str] = ()) -> list[str]:
     """The text blocks of the article, or of the whole page if none is marked,
-    without parts that serve other ends and without the wrapper's fixed texts."""
+    without parts that serve other ends and without the host's ``fixed`` texts."""
 
     def has_article(node: Element) -> bool:
         return any(isinstance(c, Element) and not aside(c) and (c.name in ("article", "main") or has_article(c)) for c in node.children)
@@ -153,31 +167,28 @@ def main_blocks(root: Element, wrapper: list | None = None) -> list[str]:
     def aside(node: Element) -> bool:
         return node.hidden or node.name in ASIDE or node.name not in ("html", "body") and bool(node.words & ASIDE_WORDS)
 
-    def walk(node: Element, item: list | None, inside: bool, heading_only: bool) -> None:
-        place, items = 0, item[3] if item else []
+    def walk(node: Element, path: str, inside: bool, heading_only: bool) -> None:
+        path = f"{path}<{node.label}>"
         for child in node.children:
-            label = "#" if isinstance(child, str) else child.label
-            at = next((i for i in range(place, len(items)) if items[i][0] == label), None)
-            found = None if at is None else items[at]
-            place = place if at is None else at if found[1] else at + 1
             if isinstance(child, str):
-                fixed = found is not None and found[4] and not marked
-                if inside and not fixed and (not heading_only or node.name in ("h1", "h2", "h3", "h4", "h5", "h6")):
-                    blocks.append(child)
+                if inside and (not heading_only or node.name in ("h1", "h2", "h3", "h4", "h5", "h6")):
+                    if marked or not fixed or text_digest(path, child) not in fixed:
+                        blocks.append(child)
             elif not aside(child):
                 header = child.name == "header" or "header" in child.words
                 if not header or marked:
-                    walk(child, found, inside or child.name in ("article", "main"), heading_only or header)
+                    walk(child, path, inside or child.name in ("article", "main"), heading_only or header)
 
     blocks: list[str] = []
     marked = has_article(root)
-    walk(root, wrapper, not marked, False)
+    walk(root, "", not marked, False)
     return blocks
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One wrapper for each host of ``pages`` (host, html): host, n_pages,
-    wrapper (nested lists as JSON) and expression (as readable text).
+    wrapper (nested lists as JSON), expression (as readable text) and fixed, the
+    digests of its fixed texts. Pages with the same main text count as one.
 
     Tasks align the pages they read, so a host sends one small row from each."""
 
@@ -185,24 +196,27 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         wrappers: dict[str, tuple[int, list]] = {}
         for batch in batches:
             for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
-                item = as_wrapper(parse(html))
+                root = parse(html)
+                item = as_wrapper(root, xxhash.xxh64_hexdigest("\n".join(main_blocks(root))))
                 n, known = wrappers.get(host, (0, item))
                 wrappers[host] = (n + 1, aligned(known, item) if n else item)
         yield rows(wrappers)
 
     def rows(wrappers: dict[str, tuple[int, list]]) -> pa.RecordBatch:
-        columns = [list(wrappers), [n for n, _ in wrappers.values()], [json.dumps(w) for _, w in wrappers.values()], [written(w) for _, w in wrappers.values()]]
-        types = [pa.string(), pa.int64(), pa.string(), pa.string()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["host", "n_pages", "wrapper", "expression"])
+        items = [w for _, w in wrappers.values()]
+        columns = [list(wrappers), [n for n, _ in wrappers.values()], [json.dumps(w) for w in items], [written(w) for w in items], [fixed_texts(w) for w in items]]
+        types = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.list_(pa.string())]
+        names = ["host", "n_pages", "wrapper", "expression", "fixed"]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
     def whole(table: pa.Table) -> pa.Table:
-        items = [json.loads(w) for w in table["wrapper"].to_pylist()]
+        items = [json.loads(w) for w in sorted(table["wrapper"].to_pylist())]
         item = items[0]
         for other in items[1:]:
             item = aligned(item, other)
         return pa.Table.from_batches([rows({table["host"][0].as_py(): (sum(table["n_pages"].to_pylist()), item)})])
 
-    schema = "host string, n_pages long, wrapper string, expression string"
+    schema = "host string, n_pages long, wrapper string, expression string, fixed array<string>"
     return pages.select("host", "html").mapInArrow(partial, schema).groupBy("host").applyInArrow(whole, schema)
 
 
@@ -211,26 +225,20 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     its blocks joined by line feeds.
 
     A null or empty html, or one without main text, gives an empty text. Pages
-    without a host share one wrapper. Fixed texts count only from three pages
-    on, and never inside a marked article, so copies of a page keep their text.
+    without a host share one wrapper. Fixed texts count only from three different
+    pages on, and never inside a marked article, so copies of a page keep their text.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)^.*?://([^/?#]*)", 1)).alias("host")
     source = pages.select("page_id", "url", host, F.coalesce("html", F.lit("")).alias("html"))
-    wrappers = stored(infer_wrappers(source), "wrappers").where(F.col("n_pages") >= SURE_PAGES).select("host", "wrapper")
+    wrappers = stored(infer_wrappers(source).where(F.size("fixed") > 0).select("host", "fixed"), "wrappers")
 
     def extract(batches):
-        known: dict[str | None, list | None] = {None: None}
         for batch in batches:
-            texts = []
-            for html, wrapper in zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist(), strict=True):
-                if wrapper not in known:
-                    if len(known) > 1000:
-                        known = {None: None}
-                    known[wrapper] = json.loads(wrapper)
-                texts.append("\n".join(main_blocks(parse(html), known[wrapper])))
+            columns = (batch[c].to_pylist() for c in ("html", "fixed"))
+            texts = ["\n".join(main_blocks(parse(html), set(fixed or ()))) for html, fixed in zip(*columns, strict=True)]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    joined = source.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper")
+    joined = source.join(wrappers, "host", "left").select("page_id", "url", "html", "fixed")
     return joined.mapInArrow(extract, "page_id long, url string, text string")
 
 
