@@ -192,6 +192,13 @@ def test_text_of_a_single_page_is_no_template(spark):
     assert host_texts(spark, [bodies[0]] * 4) == ["Notice\nTitle 0\nText 0"] * 4
 
 
+def test_notices_around_long_texts_are_found(spark):
+    sections = lambda i: [f"{k} of {i}" for k in range(25 + i)]
+    page = lambda i: "".join(f"<h2>Head {s}</h2><p>Text {s}</p>" + f"<ul><li>Item {s}</ul>" * (k % 7 == i) for k, s in enumerate(sections(i)))
+    want = ["\n".join(f"Head {s}\nText {s}" + f"\nItem {s}" * (k % 7 == i) for k, s in enumerate(sections(i))) for i in range(6)]
+    assert host_texts(spark, [f"<div>Before</div>{page(i)}<div>After</div>" for i in range(6)]) == want
+
+
 def test_components_and_empty_tables(spark, docs):
     links = spark.createDataFrame([(i, i + 1) for i in range(20, 60)] + [(5, 5), (9, 7), (7, 8)], "a long, b long")
     assert {r.id: r.component for r in connected_components(links).collect()} == {**{i: 20 for i in range(20, 61)}, 7: 7, 8: 7, 9: 7}

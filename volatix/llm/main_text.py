@@ -14,6 +14,7 @@ import re
 from collections.abc import Collection
 from difflib import SequenceMatcher
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 import xxhash
@@ -48,7 +49,7 @@ ASIDE_WORDS = frozenset(
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 SURE_PAGES = 3
-LONGEST_LIST = 40
+ONCE, IN_ROW, IN_GROUP = range(3)
 
 
 class Element:
@@ -104,57 +105,82 @@ def parse(html: str) -> Element:
 
 
 def folded(items: list[list]) -> list[list]:
-    """Equal elements in a row as one repeated group."""
+    """Repeated elements as one, in page order.
+
+    Equal elements in a row become one. So do equal elements further apart once
+    their text differs between pages; they and those between them are a repeated
+    group of optional elements. A text that different pages share ends a group,
+    so what stands before and after it stays apart.
+    """
     out: list[list] = []
+    seen: dict[str, int] = {}
     for item in items:
-        if out and out[-1][0] == item[0]:
-            out[-1] = aligned(out[-1], item)
-            out[-1][1] = True
-        else:
+        at = len(out) - 1 if out and out[-1][0] == item[0] else seen.get(item[0])
+        if at is None or at < len(out) - 1 and out[at][5] and item[5]:
+            at = len(out)
             out.append(item)
+        else:
+            how = IN_ROW if at == len(out) - 1 else IN_GROUP
+            out[at] = aligned(out[at], item)
+            for k in range(at, len(out)):
+                out[k] = [out[k][0], max(out[k][1], how), *out[k][2:]]
+        if len(out[at][5]) > 1:
+            seen.clear()
+        elif item[0] not in seen or not out[at][5]:
+            seen[item[0]] = at
     return out
 
 
+def element(label: str, repeated: int, optional: bool, children: list[list]) -> list:
+    """The wrapper item of an element; it counts the pages of its most widely shared text."""
+    children = folded(children)
+    return [label, repeated, optional, children, None, max((child[5] for child in children), key=len, default=[])]
+
+
 def text_digest(path: str, text: str) -> str:
     """Stands for a text and the labels of the elements around it."""
     return xxhash.xxh64_hexdigest(f"{path}\n{text}")
 
 
 def as_wrapper(node: Element | str, page: str, path: str = "") -> list:
-    """A wrapper item: label, repeated, optional, children, digest of a text that
+    """A wrapper item: label, how it repeats, optional, children, digest of a text that
     never differs, and different pages that have it, ``SURE_PAGES`` at most."""
     if isinstance(node, str):
-        return ["#", False, False, [], text_digest(path, node), [page]]
+        return ["#", ONCE, False, [], text_digest(path, node), [page]]
     path = f"{path}<{node.label}>"
-    return [node.label, False, False, folded([as_wrapper(child, page, path) for child in node.children]), None, []]
+    return element(node.label, ONCE, False, [as_wrapper(child, page, path) for child in node.children])
 
 
 def aligned(one: list, two: list) -> list:
     """The item that fits whatever either of two items with the same label fits."""
-    digest = one[4] if one[4] == two[4] else None
-    on = sorted({*one[5], *two[5]})[:SURE_PAGES] if digest else []
+    repeated, optional = max(one[1], two[1]), one[2] or two[2]
+    if one[0] == "#":
+        digest = one[4] if one[4] == two[4] else None
+        return ["#", repeated, optional, [], digest, sorted({*one[5], *two[5]})[:SURE_PAGES] if digest else []]
     first, second, children = one[3], two[3], []
     for how, a, b, c, d in SequenceMatcher(None, [x[0] for x in first], [x[0] for x in second], False).get_opcodes():
         if how == "equal":
             children += [aligned(x, y) for x, y in zip(first[a:b], second[c:d], strict=True)]
         else:
             children += [[x[0], x[1], True, *x[3:]] for x in (*first[a:b], *second[c:d])]
-    if len(children) > LONGEST_LIST:
-        children = sorted(children, key=lambda x: x[0])
-    return [one[0], one[1] or two[1], one[2] or two[2], folded(children), digest, on]
+    return element(one[0], repeated, optional, children)
 
 
 def written(item: list) -> str:
     """The wrapper as a regular expression, with # for a text slot."""
     label, repeated, optional, children, digest, _ = item
-    inner = "".join(written(child) for child in children)
+    inner = ""
+    for grouped, members in groupby(children, lambda child: child[1] == IN_GROUP):
+        text = "".join(map(written, members))
+        inner += f"({text})*" if grouped else text
     body = ("text" if digest else "#") if label == "#" else f"<{label}>{inner}</{label.split()[0]}>"
-    return f"({body}){'*' if repeated and optional else '+' if repeated else '?'}" if repeated or optional else body
+    mark = "?" if repeated == IN_GROUP else ("*" if optional else "+") if repeated else "?" if optional else ""
+    return f"({body}){mark}" if mark else body
 
 
 def fixed_texts(item: list) -> list[str]:
     """Digests of the texts that a wrapper has on enough different pages."""
-    return [item[4]] * (len(item[5]) >= SURE_PAGES) + [digest for child in item[3] for digest in fixed_texts(child)]
+    return [item[4]] * (item[4] is not None and len(item[5]) >= SURE_PAGES) + [digest for child in item[3] for digest in fixed_texts(child)]
 
 
 def main_blocks(root: Element, fixed: Collection[str] = ()) -> list[str]:
