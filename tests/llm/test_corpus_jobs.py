@@ -199,6 +199,11 @@ def test_notices_around_long_texts_are_found(spark):
     assert host_texts(spark, [f"<div>Before</div>{page(i)}<div>After</div>" for i in range(6)]) == want
 
 
+def test_notice_inside_an_article_is_left_out(spark):
+    bodies = [f"<article><h1>Title {i}</h1><div>Notice</div><p>Text {i}</p></article>" for i in range(4)]
+    assert host_texts(spark, bodies) == [f"Title {i}\nText {i}" for i in range(4)]
+
+
 def test_components_and_empty_tables(spark, docs):
     links = spark.createDataFrame([(i, i + 1) for i in range(20, 60)] + [(5, 5), (9, 7), (7, 8)], "a long, b long")
     assert {r.id: r.component for r in connected_components(links).collect()} == {**{i: 20 for i in range(20, 61)}, 7: 7, 8: 7, 9: 7}

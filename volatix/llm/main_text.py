@@ -198,7 +198,7 @@ def main_blocks(root: Element, fixed: Collection[str] = ()) -> list[str]:
         for child in node.children:
             if isinstance(child, str):
                 if inside and (not heading_only or node.name in ("h1", "h2", "h3", "h4", "h5", "h6")):
-                    if marked or not fixed or text_digest(path, child) not in fixed:
+                    if not fixed or text_digest(path, child) not in fixed:
                         blocks.append(child)
             elif not aside(child):
                 header = child.name == "header" or "header" in child.words
@@ -251,8 +251,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     its blocks joined by line feeds.
 
     A null or empty html, or one without main text, gives an empty text. Pages
-    without a host share one wrapper. Fixed texts count only from three different
-    pages on, and never inside a marked article, so copies of a page keep their text.
+    without a host share one wrapper. Fixed texts are left out, inside a marked
+    article too, but count only from three different pages on, so copies of a page
+    keep their text.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)^.*?://([^/?#]*)", 1)).alias("host")
     source = pages.select("page_id", "url", host, F.coalesce("html", F.lit("")).alias("html"))
