@@ -204,6 +204,15 @@ def test_notice_inside_an_article_is_left_out(spark):
     assert host_texts(spark, bodies) == [f"Title {i}\nText {i}" for i in range(4)]
 
 
+def test_names_do_not_rule_out_an_article():
+    texts = lambda html: main_text.main_blocks(main_text.parse(html))
+    assert texts("<p>Top</p><div class='content-sidebar-wrap'><article><p>Text</article></div>") == ["Text"]
+    assert texts("<p>Top</p><main class=search><article class='post tag-search has-header'><p>Text<div class=share>Share</div></article></main>") == ["Text"]
+    comments = "<div class='comments-area'><article class='comment-body'><p>Nice!</article></div>"
+    assert texts(f"<main><article><p>Text{comments}</article>{comments}</main>") == ["Text"]
+    assert texts(f"<p>Text{comments}") == ["Text"]
+
+
 def test_components_and_empty_tables(spark, docs):
     links = spark.createDataFrame([(i, i + 1) for i in range(20, 60)] + [(5, 5), (9, 7), (7, 8)], "a long, b long")
     assert {r.id: r.component for r in connected_components(links).collect()} == {**{i: 20 for i in range(20, 61)}, 7: 7, 8: 7, 9: 7}

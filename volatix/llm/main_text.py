@@ -187,27 +187,41 @@ def main_blocks(root: Element, fixed: Collection[str] = ()) -> list[str]:
     """The text blocks of the article, or of the whole page if none is marked,
     without parts that serve other ends and without the host's ``fixed`` texts."""
 
-    def has_article(node: Element) -> bool:
-        return any(isinstance(c, Element) and not aside(c) and (c.name in ("article", "main") or has_article(c)) for c in node.children)
+    def articles(node: Element) -> list[Element]:
+        """The outermost article or main elements, ``node`` included, that are not hidden or in an element of another kind."""
+        if node.hidden or node.name in ASIDE:
+            return []
+        return [node] if node.name in ("article", "main") else [a for c in node.children if isinstance(c, Element) for a in articles(c)]
+
+    def aside(node: Element, in_article: bool) -> bool:
+        if node.hidden or node.name in ASIDE:
+            return True
+        words = node.words & ASIDE_WORDS
+        if not words or node.name in ("html", "body"):
+            return False
+        # Names alone do not rule out an article. Articles in an article are its comments or related ones;
+        # elsewhere, a list of comments is told by its articles, which are named like it.
+        stems = {word.rstrip("s") for word in words}
+        return in_article or node.name not in ("article", "main") and all(stems & {w.rstrip("s") for w in a.words} for a in articles(node))
 
-    def aside(node: Element) -> bool:
-        return node.hidden or node.name in ASIDE or node.name not in ("html", "body") and bool(node.words & ASIDE_WORDS)
+    def has_article(node: Element) -> bool:
+        return any(isinstance(c, Element) and not aside(c, False) and (c.name in ("article", "main") or has_article(c)) for c in node.children)
 
-    def walk(node: Element, path: str, inside: bool, heading_only: bool) -> None:
+    def walk(node: Element, path: str, inside: bool, heading_only: bool, in_article: bool) -> None:
         path = f"{path}<{node.label}>"
         for child in node.children:
             if isinstance(child, str):
                 if inside and (not heading_only or node.name in ("h1", "h2", "h3", "h4", "h5", "h6")):
                     if not fixed or text_digest(path, child) not in fixed:
                         blocks.append(child)
-            elif not aside(child):
-                header = child.name == "header" or "header" in child.words
+            elif not aside(child, in_article):
+                header = child.name == "header" or "header" in child.words and not articles(child)
                 if not header or marked:
-                    walk(child, path, inside or child.name in ("article", "main"), heading_only or header)
+                    walk(child, path, inside or child.name in ("article", "main"), heading_only or header, in_article or child.name == "article")
 
     blocks: list[str] = []
     marked = has_article(root)
-    walk(root, "", not marked, False)
+    walk(root, "", not marked, False, False)
     return blocks
 
 
