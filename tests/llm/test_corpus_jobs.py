@@ -104,6 +104,14 @@ def test_near_copies_equal_all_pairs(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+def test_near_copy_links_are_complete(spark):
+    base = [f"w{i}" for i in range(200)]
+    made = [" ".join([*base[:k], "other", *base[k + 1 :]]) for k in (20, 60, 100, 140)] + [" ".join(base)] * 2 + ["", "alone"]
+    links, members = near_copies.near_copy_links(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"), width=4)
+    assert sorted(map(tuple, links.collect())) == [(a, b) for a in range(5) for b in range(a + 1, 5)]
+    assert {r.doc_id: r.set_id for r in members.collect()} == {**{i: i for i in range(5)}, 5: 4, 6: None, 7: 7}
+
+
 @pytest.mark.parametrize("crowded", [200, 0])
 def test_repeated_passages_equal_brute_force(docs, monkeypatch, crowded):
     monkeypatch.setattr(repeats, "CROWDED", crowded)

@@ -57,10 +57,10 @@ class Tile:
             row[(shingles % np.uint64(bits)).astype(np.int64)] = True
         self.bitmaps = np.packbits(marks, axis=1).view(np.uint64)
 
-    def links(self, percent: int) -> list[tuple[int, int]]:
+    def links(self, percent: int, every: bool = False) -> list[tuple[int, int]]:
         """Links that connect every two sets that links connect at all.
 
-        Sets that are connected already are not compared again.
+        Sets that are connected already are compared again only for ``every`` link.
         """
         group, found = np.arange(len(self.ids)), []
         for i in range(1, len(self.ids)):
@@ -72,7 +72,7 @@ class Tile:
             bound = (total - differ) // 2
             able = np.flatnonzero((100 + percent) * bound >= percent * total)
             for j in first + able[np.argsort(-bound[able], kind="stable")]:
-                if group[j] != group[i]:
+                if every or group[j] != group[i]:
                     common = len(np.intersect1d(self.sets[i], self.sets[j], assume_unique=True))
                     if (100 + percent) * common >= percent * (self.sizes[i] + self.sizes[j]):
                         found.append((self.ids[i], self.ids[j]))
@@ -80,7 +80,7 @@ class Tile:
         return found
 
 
-def tile_links(blocks: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def tile_links(blocks: DataFrame, docs: DataFrame, width: int, percent: int, every: bool) -> DataFrame:
     """Links (a, b) between the documents of each block, found tile by tile."""
     step = float(np.log(100 / percent))
     band = F.floor(F.log("n_shingles") / step).alias("band")
@@ -106,7 +106,7 @@ def tile_links(blocks: DataFrame, docs: DataFrame, width: int, percent: int) ->
         place, ids, arrays = None, [], []
 
         def linked():
-            pairs = Tile(ids, arrays).links(percent) if len(ids) > 1 else []
+            pairs = Tile(ids, arrays).links(percent, every) if len(ids) > 1 else []
             return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
         for batch in batches:
@@ -121,16 +121,8 @@ def tile_links(blocks: DataFrame, docs: DataFrame, width: int, percent: int) ->
     return near.repartition("pair").sortWithinPartitions("pair").mapInArrow(compare, "a long, b long")
 
 
-def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Groups ``docs`` (doc_id, text) by overlapping sets of ``width``-word shingles.
-
-    Two documents link when their sets' intersection is at least ``percent``
-    hundredths of the union. Returns doc_id, n_shingles and component_id, the
-    smallest doc_id that links lead to. A null text, or one without words, has
-    no shingles and stays alone. Rows without doc_id have no place in a group
-    and are left out. Repeated rows are returned as often as they occur; rows
-    that give one doc_id several texts are judged text by text.
-    """
+def linked_sets(docs: DataFrame, width: int, percent: int, every: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents with their sets' digests, the different sets (id, digest), and links (a, b) between these."""
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
 
     def sign(batches):
@@ -149,13 +141,40 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     keys = classes.select("id", F.explode("bands").alias("band"))
     hubs = keys.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").select("band", "hub")
     blocks = connected_components(keys.join(hubs, "band").select(F.col("id").alias("a"), F.col("hub").alias("b")))
-    links = tile_links(blocks.join(classes.select("id", "n_shingles"), "id"), docs, width, percent)
-    groups = classes.select("id", "digest").join(connected_components(links), "id", "left")
+    links = tile_links(blocks.join(classes.select("id", "n_shingles"), "id"), docs, width, percent, every)
+    return signed.select("doc_id", "n_shingles", "digest"), classes.select("id", "digest"), links
+
+
+def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Groups ``docs`` (doc_id, text) by overlapping sets of ``width``-word shingles.
+
+    Two documents link when their sets' intersection is at least ``percent``
+    hundredths of the union. Returns doc_id, n_shingles and component_id, the
+    smallest doc_id that links lead to. A null text, or one without words, has
+    no shingles and stays alone. Rows without doc_id have no place in a group
+    and are left out. Repeated rows are returned as often as they occur; rows
+    that give one doc_id several texts are judged text by text.
+    """
+    signed, classes, links = linked_sets(docs, width, percent, every=False)
+    groups = classes.join(connected_components(links), "id", "left")
     groups = groups.select("digest", F.coalesce("component", "id").alias("component_id"))
-    joined = signed.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left")
+    joined = signed.join(groups, "digest", "left")
     return joined.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def near_copy_links(docs: DataFrame, width: int = 5, percent: int = 80) -> tuple[DataFrame, DataFrame]:
+    """Every link between different shingle sets of ``docs``, judged as by ``near_copy_groups``.
+
+    Returns the links (a, b), a < b, once each, and the members of the sets
+    (doc_id, n_shingles, set_id). A set goes by its smallest doc_id, so documents
+    are near copies if their set_ids are equal or linked. Documents without
+    shingles have no set_id. Each doc_id must have one text only.
+    """
+    signed, classes, links = linked_sets(docs, width, percent, every=True)
+    members = signed.join(classes.withColumnRenamed("id", "set_id"), "digest", "left").select("doc_id", "n_shingles", "set_id")
+    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct(), members
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document by four-word shingles and a similarity of at least 0.85."""
     return near_copy_groups(spark.read.parquet(table_path(data_dir, "documents")), width=4, percent=85)
