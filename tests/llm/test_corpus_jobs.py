@@ -112,6 +112,17 @@ def test_near_copy_links_are_complete(spark):
     assert {r.doc_id: r.set_id for r in members.collect()} == {**{i: i for i in range(5)}, 5: 4, 6: None, 7: 7}
 
 
+@pytest.mark.parametrize("percent", [20, 50, 60, 80])
+def test_near_copies_at_any_threshold_share_a_key(percent):
+    bands, rows = near_copies.bands_and_rows(percent)
+    assert (1 - (percent / 100) ** rows) ** bands < 1.5e-7
+    rng, keys = np.random.default_rng(1), lambda s: set(near_copies.band_keys(s, bands, rows).tolist())
+    for _ in range(100):
+        shingles = rng.integers(0, 1 << 63, 400, np.uint64)
+        own = (400 - 4 * percent) // 2
+        assert keys(shingles[own:]) & keys(shingles[: 400 - own])
+
+
 @pytest.mark.parametrize("crowded", [200, 0])
 def test_repeated_passages_equal_brute_force(docs, monkeypatch, crowded):
     monkeypatch.setattr(repeats, "CROWDED", crowded)

@@ -9,6 +9,9 @@ pass are intersected exactly.
 
 from __future__ import annotations
 
+import math
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -20,11 +23,27 @@ from volatix.llm.storage import stored
 from volatix.llm.words import mixed, run_hashes, word_hashes
 from volatix.session import table_path
 
-BANDS, ROWS = 40, 5
+MISSED = 1.3e-7
+BANDS, ROWS, MOST_BANDS = 40, 5, 200
 TILE_DOCUMENTS, TILE_SHINGLES = 2048, 1 << 20
-_random = np.random.default_rng(7)
-FACTORS = _random.integers(0, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
-PLACES = _random.integers(0, 1 << 63, ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def bands_and_rows(percent: int) -> tuple[int, int]:
+    """How many keys of how many minima find a pair at the threshold, but for a
+    probability of ``MISSED``. Lower thresholds take more keys, then shorter ones."""
+    for rows in range(ROWS, 0, -1):
+        bands = max(BANDS, math.ceil(math.log(MISSED) / math.log1p(-((percent / 100) ** rows)))) if percent < 100 else BANDS
+        if bands <= MOST_BANDS:
+            break
+    return bands, rows
+
+
+@cache
+def factors(bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Odd factors for the hashes of each minimum and for its place in a key."""
+    random = np.random.default_rng(7)
+    each = random.integers(0, 1 << 31, bands * rows, np.uint32) * np.uint32(2) + np.uint32(1)
+    return each, random.integers(0, 1 << 63, rows, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -34,13 +53,14 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     return np.unique(run_hashes(words, min(width, len(words)))) if len(words) else np.empty(0, np.uint64)
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """``BANDS`` keys of ``ROWS`` minima each. Two sets of similarity s share
-    none with probability (1 - s**5)**40, about 1e-7 at 0.8 and 1e-10 at 0.85."""
-    short, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(len(FACTORS), 0xFFFFFFFF, np.uint32)
+def band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """``bands`` keys of ``rows`` minima each. Two sets of similarity s share
+    none with probability (1 - s**rows)**bands."""
+    each, places = factors(bands, rows)
+    short, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(len(each), 0xFFFFFFFF, np.uint32)
     for start in range(0, len(short), 2048):
-        np.minimum(least, (short[start : start + 2048, None] * FACTORS).min(axis=0), out=least)
-    return mixed((least.reshape(BANDS, ROWS) * PLACES).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+        np.minimum(least, (short[start : start + 2048, None] * each).min(axis=0), out=least)
+    return mixed((least.reshape(bands, rows) * places).sum(axis=1, dtype=np.uint64) + np.arange(bands, dtype=np.uint64)).view(np.int64)
 
 
 class Tile:
@@ -124,6 +144,7 @@ def tile_links(blocks: DataFrame, docs: DataFrame, width: int, percent: int, eve
 def linked_sets(docs: DataFrame, width: int, percent: int, every: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The documents with their sets' digests, the different sets (id, digest), and links (a, b) between these."""
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    bands, rows = bands_and_rows(percent)
 
     def sign(batches):
         for batch in batches:
@@ -131,7 +152,7 @@ def linked_sets(docs: DataFrame, width: int, percent: int, every: bool) -> tuple
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(s) for s in found], pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in found], pa.binary()),
-                 pa.array([band_keys(s) if len(s) else [] for s in found], pa.list_(pa.int64()))],
+                 pa.array([band_keys(s, bands, rows) if len(s) else [] for s in found], pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "digest", "bands"],
             )
 
@@ -149,7 +170,8 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     """Groups ``docs`` (doc_id, text) by overlapping sets of ``width``-word shingles.
 
     Two documents link when their sets' intersection is at least ``percent``
-    hundredths of the union. Returns doc_id, n_shingles and component_id, the
+    hundredths of the union; a pair at the threshold is missed with a probability
+    of about 1e-7 at most. Returns doc_id, n_shingles and component_id, the
     smallest doc_id that links lead to. A null text, or one without words, has
     no shingles and stays alone. Rows without doc_id have no place in a group
     and are left out. Repeated rows are returned as often as they occur; rows
