@@ -28,7 +28,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, header: bool = True, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as UTF-8 CSV, by default with a header, quoting where needed.
 
     Doubles are written in Java's shortest round-trip form and times with
@@ -36,6 +36,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """
     (
         df.write.mode("overwrite")
+        .partitionBy(*partition_by or [])
         .option("header", str(header).lower())
         .option("encoding", "UTF-8")
         .option("timestampFormat", CSV_TIMES)
