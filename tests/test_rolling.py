@@ -90,3 +90,22 @@ def test_single_asset_file_order_equals_per_asset(spark):
     assert len(rows) == 40
     for r in rows:
         assert (r["rolling_std"] is None and r["w"] is None) or abs(r["rolling_std"] - r["w"]) < 1e-12
+
+
+def test_slices_hold_equal_numbers_of_rows_however_times_are_bunched(spark):
+    """99 of 100 rows lie in one day, a tenth of them at one moment, and a few are repeated."""
+    day, n, target = 86_400_000_000, 40_000, 1000
+    micros = F.when(F.col("id") % 100 == 0, F.col("id") * (day // 20)).when(F.col("id") % 10 == 1, F.lit(700 * day)).otherwise(700 * day + F.pmod(F.xxhash64("id"), F.lit(day)))
+    rows = spark.range(n).select(F.lit("HOT").alias("symbol"), F.timestamp_micros(micros).alias("obs_ts"), F.col("id").alias("seq"), (F.col("id") % 97.0).alias("value"))
+    others = spark.range(30).select(F.when(F.col("id") > 3, "COLD").alias("symbol"), F.timestamp_seconds("id").alias("obs_ts"), F.when(F.col("id") > 9, F.col("id")).alias("seq"), F.lit(1.0).alias("value"))
+    history = rows.unionByName(rows.where("seq < 50")).unionByName(others)
+    sliced = time_chunks(history, ["symbol"], "obs_ts", target, "seq")
+    sizes = sliced.groupBy("symbol", "_chunk").agg(F.count("*").alias("n"), F.min(F.struct("obs_ts", "seq")).alias("low"), F.max(F.struct("obs_ts", "seq")).alias("high"))
+    hot = sizes.where("symbol = 'HOT'").orderBy("_chunk").collect()
+    assert sum(r["n"] for r in hot) == n + 50 and len(hot) > 25
+    assert max(r["n"] for r in hot) <= 1.5 * target
+    assert all(tuple(a["high"]) < tuple(b["low"]) for a, b in zip(hot, hot[1:]))
+    assert {(r["symbol"], r["n"]) for r in sizes.where("_chunk = 0").collect()} == {("HOT", hot[0]["n"]), ("COLD", 26), (None, 4)}
+    got = rolling_by_asset(rows, hot_rows=target).select("seq", "rolling_std")
+    want = _plain(rows, ["symbol"], ["obs_ts", "seq"]).select("seq", "expected")
+    assert got.join(want, "seq").where("abs(rolling_std - expected) < 1e-9 or rolling_std is null and expected is null").count() == n

@@ -31,7 +31,7 @@ def number_in_order(df: DataFrame, order: Sequence[Column | str], position_col:
     # One row per partition of the sorted data: bounded, safe to broadcast.
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
     numbered = stored.withColumn("_pid", pid).join(F.broadcast(offsets), "_pid")
-    return numbered.withColumn(position_col, (F.col("_off") + local + F.lit(1)).cast("int")).drop(
+    return numbered.withColumn(position_col, F.col("_off") + local + F.lit(1)).drop(
         "_mid", "_pid", "_off"
     )
 

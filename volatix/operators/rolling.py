@@ -16,13 +16,16 @@ equi-join on the rank attaches them. The tail table has at most
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CHUNK = "_chunk"
 _HALO = "_halo"
+_TIME, _TIE, _CELL = "_time", "_tie", "_cell"
 
 
 def time_chunks(
@@ -30,34 +33,61 @@ def time_chunks(
     key_cols: Sequence[str],
     ts_col: str,
     target_rows: int = 1_000_000,
+    tie_col: str | None = None,
 ) -> DataFrame:
-    """Add ``_chunk``: 0 for ordinary keys, a time slice number for hot keys.
-
-    A key with more than ``target_rows`` rows has its time span cut into
-    ``ceil(rows / target_rows)`` equal slices. Only hot keys are listed in the
-    side table, so it has at most ``rows / target_rows`` entries. The rows
-    leave partitioned by key and slice: a shuffled join leaves them by key
-    alone, and later windows would then keep a hot key in one task.
+    """Add ``_chunk``: 0 for ordinary keys, the number of a slice for hot keys.
+
+    A key with more than ``target_rows`` rows is cut, in time order, into slices
+    of about that many rows and at most half as many again, however its times
+    are spread. Rows are counted in cells of equal time spans, and only crowded
+    cells are divided further; a single crowded time is divided by ``tie_col``,
+    a whole number. Rows alike in both stay together, and rows with a null key
+    are in chunk 0. Counts are combined before the shuffle, and the driver gets
+    a few for each ``target_rows`` rows of a hot key.
+
+    With hot keys, the rows leave partitioned by key and slice: a shuffled join
+    leaves them by key alone, and later windows would keep a hot key in one task.
     """
-    micros = F.unix_micros(F.col(ts_col))
-    hot = (
-        df.groupBy(*key_cols)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_t0"), F.max(micros).alias("_t1"))
-        .where(F.col("_n") > F.lit(target_rows))
-        .select(
-            *key_cols,
-            "_t0",
-            (
-                F.floor((F.col("_t1") - F.col("_t0")) / F.ceil(F.col("_n") / F.lit(target_rows))) + F.lit(1)
-            ).alias("_width"),
-        )
-    )
-    joined = df.join(hot, list(key_cols), "left")
-    chunk = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
-        F.floor((micros - F.col("_t0")) / F.col("_width"))
-    )
-    sliced = joined.withColumn(CHUNK, chunk.cast("long")).drop("_t0", "_width")
-    return sliced.repartition(*key_cols, CHUNK)
+    by_cell = [*key_cols, _CELL]
+    order = {_TIME: F.unix_micros(F.col(ts_col)), _TIE: F.col(tie_col).cast("long") if tie_col else F.lit(0)}
+    # Null times and ties come first, as in a window.
+    rows = df.withColumns({c: F.coalesce(e, F.lit(-(1 << 62))) for c, e in order.items()}).withColumn(_CELL, F.lit(0).cast("long"))
+    spans = [f(c).alias(f"{end}{c}") for c in order for end, f in (("low", F.min), ("high", F.max))]
+
+    def counts(some: DataFrame) -> DataFrame:
+        return some.dropna(subset=list(key_cols)).groupBy(*by_cell).agg(F.count(F.lit(1)).alias("n"), *spans)
+
+    def side_table(values: list[tuple], columns: str) -> DataFrame:
+        keys = T.StructType([df.schema[c] for c in key_cols])
+        fields = [*keys, *T.StructType.fromDDL(f"{_CELL} long, {columns}")]
+        return df.sparkSession.createDataFrame(values, T.StructType(fields))
+
+    crowded, cells, next_cell = counts(rows).where(F.col("n") > target_rows).collect(), [], 1
+    if not crowded:
+        return df.withColumn(CHUNK, F.lit(0).cast("long"))
+    while crowded:
+        first, splits = next_cell, []
+        for cell in crowded:
+            column = _TIME if cell[f"low{_TIME}"] < cell[f"high{_TIME}"] else _TIE
+            low, span = cell[f"low{column}"], cell[f"high{column}"] - cell[f"low{column}"]
+            width = span // -(-4 * cell["n"] // target_rows) + 1
+            splits.append((*(cell[c] for c in by_cell), next_cell, low, width, column == _TIME))
+            next_cell += span // width + 1
+        within = F.when(F.col("_timed"), F.col(_TIME)).otherwise(F.col(_TIE)) - F.col("_low")
+        own = F.coalesce(F.col("_first") + F.floor(within / F.col("_width")), F.col(_CELL))
+        divided = rows.join(side_table(splits, "_first long, _low long, _width long, _timed boolean"), by_cell, "left")
+        rows = divided.withColumn(_CELL, own).select(rows.columns)
+        found, crowded = counts(rows.where(F.col(_CELL) >= first)).collect(), []
+        for cell in found:
+            divisible = any(cell[f"low{c}"] < cell[f"high{c}"] for c in order)
+            (crowded if divisible and 2 * cell["n"] > target_rows else cells).append(cell)
+    before, chunks = Counter(), []
+    for cell in sorted(cells, key=lambda c: (c[f"low{_TIME}"], c[f"low{_TIE}"])):
+        key = tuple(cell[c] for c in key_cols)
+        chunks.append((*key, cell[_CELL], before[key] // target_rows))
+        before[key] += cell["n"]
+    sliced = rows.join(side_table(chunks, f"{CHUNK} long"), by_cell, "left").withColumn(CHUNK, F.coalesce(CHUNK, F.lit(0)))
+    return sliced.select(*df.columns, CHUNK).repartition(*key_cols, CHUNK)
 
 
 def sequence_chunks(df: DataFrame, seq_col: str, chunk_size: int = 1 << 22) -> DataFrame:

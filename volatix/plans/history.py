@@ -52,7 +52,7 @@ def rolling_by_asset(
 ) -> DataFrame:
     """Every row with ``rolling_std`` and ``window_rows`` over the ``width``
     rows ending at it within its asset, ordered by obs_ts then seq."""
-    chunked = time_chunks(history, ["symbol"], "obs_ts", hot_rows)
+    chunked = time_chunks(history, ["symbol"], "obs_ts", hot_rows, "seq")
     return rolling_stddev(chunked, ["symbol"], ["obs_ts", "seq"], "value", width)
 
 

@@ -463,7 +463,7 @@ def high_risk_assets(spark: SparkSession, data_dir: str, threshold: float = 4.0,
     """Held-out assets with a composite score of at least ``threshold``, riskiest first."""
     scores = score_asset_risk(spark, data_dir, out_dir).where(F.col("risk_score") >= F.lit(threshold))
     numbered = number_in_order(scores, [F.col("risk_score").desc(), F.col("symbol").asc()])
-    return numbered.select("position", "symbol", "risk_score", "risk_score1", "risk_score2", "risk_score3")
+    return numbered.select(F.col("position").cast("int"), "symbol", "risk_score", "risk_score1", "risk_score2", "risk_score3")
 
 
 def risk_label_agreement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

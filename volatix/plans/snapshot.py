@@ -230,7 +230,7 @@ def large_move_assets(spark: SparkSession, data_dir: str, cutoff: float = LARGE_
     numbered = number_in_order(
         distinct, [F.col("price_change_30").desc(), F.col("symbol").asc(), F.col("captured_at").asc()]
     )
-    return numbered.select("position", "symbol", "captured_at", "price_change_30", "avg_volatility")
+    return numbered.select(F.col("position").cast("int"), "symbol", "captured_at", "price_change_30", "avg_volatility")
 
 
 def label_by_issuer_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
