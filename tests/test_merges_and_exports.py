@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from volatix.operators.rolling import time_chunks
 from volatix.plans.maintenance import merge_history_increment, snapshot_versions
 from volatix.sources.schemas import SNAPSHOT_COLUMNS
-from volatix.sources.sinks import read_csv, write_csv
+from volatix.sources.csv_files import read_csv_rows
+from volatix.sources.sinks import write_csv
 
 
 def _history(spark, folder, days):
@@ -37,7 +38,7 @@ def test_captures_that_differ_by_microseconds_are_two(spark):
 def test_csv_keeps_blanks_at_the_edges(spark, out_dir):
     frame = spark.createDataFrame([(" AB", 1.5), ("CD ", None)], "symbol string, value double")
     write_csv(frame, f"{out_dir}/csv")
-    assert sorted(map(tuple, read_csv(spark, f"{out_dir}/csv", frame.schema).collect())) == [(" AB", 1.5), ("CD ", None)]
+    assert sorted(map(tuple, read_csv_rows(spark, f"{out_dir}/csv", frame.schema).select("symbol", "value").collect())) == [(" AB", 1.5), ("CD ", None)]
 
 
 def test_slices_of_a_hot_asset_spread_over_partitions_after_a_shuffled_join(spark):

@@ -37,19 +37,21 @@ def time_chunks(
 ) -> DataFrame:
     """Add ``_chunk``: 0 for ordinary keys, the number of a slice for hot keys.
 
-    A key with more than ``target_rows`` rows is cut, in time order, into slices
-    of about that many rows and at most half as many again, however its times
-    are spread. Rows are counted in cells of equal time spans, and only crowded
-    cells are divided further; a single crowded time is divided by ``tie_col``,
-    a whole number. Rows alike in both stay together, and rows with a null key
-    are in chunk 0. Counts are combined before the shuffle, and the driver gets
-    a few for each ``target_rows`` rows of a hot key.
+    A key with more than ``target_rows`` rows is cut, in the order of ``ts_col``,
+    a time or a whole number, into slices of about that many rows and at most
+    half as many again, however its times are spread. Rows are counted in cells
+    of equal time spans, and only crowded cells are divided further; a single
+    crowded time is divided by ``tie_col``, a whole number. Rows alike in both
+    stay together, and rows with a null key are in chunk 0. Counts are combined
+    before the shuffle, and the driver gets a few for each ``target_rows`` rows
+    of a hot key.
 
     With hot keys, the rows leave partitioned by key and slice: a shuffled join
     leaves them by key alone, and later windows would keep a hot key in one task.
     """
     by_cell = [*key_cols, _CELL]
-    order = {_TIME: F.unix_micros(F.col(ts_col)), _TIE: F.col(tie_col).cast("long") if tie_col else F.lit(0)}
+    time = F.unix_micros(F.col(ts_col)) if isinstance(df.schema[ts_col].dataType, T.TimestampType) else F.col(ts_col).cast("long")
+    order = {_TIME: time, _TIE: F.col(tie_col).cast("long") if tie_col else F.lit(0)}
     # Null times and ties come first, as in a window.
     rows = df.withColumns({c: F.coalesce(e, F.lit(-(1 << 62))) for c, e in order.items()}).withColumn(_CELL, F.lit(0).cast("long"))
     spans = [f(c).alias(f"{end}{c}") for c in order for end, f in (("low", F.min), ("high", F.max))]

@@ -19,7 +19,9 @@ from volatix.operators.positions import top_k_in_order
 from volatix.plans import sql_views as _q
 from volatix.operators.rolling import CHUNK, rolling_stddev, sequence_chunks, time_chunks
 from volatix.session import run_dir, table_path
+from volatix.sources.csv_files import read_csv_rows, set_aside
 from volatix.sources.readers import HISTORY_TABLE, read_history, read_history_raw
+from volatix.sources.schemas import PRICE_FILE_SCHEMA
 from volatix.sources.sinks import write_table
 
 WINDOW_ROWS = 10
@@ -56,15 +58,16 @@ def rolling_by_asset(
     return rolling_stddev(chunked, ["symbol"], ["obs_ts", "seq"], "value", width)
 
 
-def profile_from_rolled(rolled: DataFrame, std_source: str = "rolling_std") -> DataFrame:
-    """Per-asset price range, mean, mean rolling deviation and relative measures."""
+def profile_from_rolled(rolled: DataFrame, std_source: str = "rolling_std", n_rows: bool = False) -> DataFrame:
+    """Per-asset price range, mean, mean rolling deviation and relative measures; with ``n_rows`` also the number of rows."""
     agg = rolled.groupBy("symbol").agg(
         F.avg(std_source).alias("std_dev"),
         F.max("value").alias("max_value"),
         F.min("value").alias("min_value"),
         F.avg("value").alias("avg_value"),
+        F.count(F.lit(1)).alias("n_rows"),
     )
-    return with_relative_measures(agg)
+    return with_relative_measures(agg, ("n_rows",) if n_rows else ())
 
 
 def with_relative_measures(agg: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -156,6 +159,24 @@ def history_profile_file_order(spark: SparkSession, data_dir: str, chunk_size: i
     return profile_from_rolled(keyed)
 
 
+def profile_price_file(spark: SparkSession, path: str, out_dir: str | None = None, hot_rows: int = HOT_ASSET_ROWS) -> DataFrame:
+    """``history_profile`` of CSV files with the columns symbol and value, in
+    which the order of lines is the only sign of time.
+
+    ``n_rows`` counts an asset's lines. Lines that cannot be read are written to
+    ``<out>/quarantine`` with a reason; those without a symbol are left out.
+    """
+    out = run_dir(spark, "profile_price_file", out_dir)
+    lines = set_aside(read_csv_rows(spark, path, PRICE_FILE_SCHEMA), f"{out}/quarantine").where(F.col("symbol").isNotNull())
+    # Files follow each other by name; the rows of one keep their order.
+    files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_rows").over(files), F.lit(0)).alias("_before")
+    starts = lines.groupBy("_file").agg((F.max("_row") + 1).alias("_rows")).select("_file", before)
+    ordered = lines.join(starts, "_file").select("symbol", "value", (F.col("_before") + F.col("_row")).alias("line"))
+    rolled = rolling_stddev(time_chunks(ordered, ["symbol"], "line", hot_rows), ["symbol"], ["line"], "value", WINDOW_ROWS)
+    return profile_from_rolled(rolled, n_rows=True)
+
+
 def history_coverage(spark: SparkSession, data_dir: str, hot_rows: int = HOT_ASSET_ROWS) -> DataFrame:
     """Per asset: first and last obs_ts, row and time counts, null values and complete windows."""
     rolled = rolling_by_asset(read_history(spark, data_dir).select("symbol", "obs_ts", "seq", "value"), hot_rows=hot_rows)

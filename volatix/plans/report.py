@@ -16,7 +16,8 @@ from volatix.plans.snapshot import SNAPSHOT_FEATURES_BODY as _SNAPSHOT_FEATURES_
 from volatix.session import fresh_dir, run_dir
 from volatix.sources.readers import read_history, read_history_csv, read_metrics_csv, read_snapshot, read_snapshot_csv
 from volatix.sources.schemas import CATEGORY_COLUMNS, SNAPSHOT_DOUBLE_COLUMNS
-from volatix.sources.sinks import read_csv, write_csv, write_table
+from volatix.sources.csv_files import read_csv_rows
+from volatix.sources.sinks import write_csv, write_table
 
 FEATURE_COLUMNS = [
     "available_supply",
@@ -81,7 +82,7 @@ def export_volatility_report_csv(spark: SparkSession, data_dir: str, out_dir: st
     out = run_dir(spark, "export_volatility_report_csv", out_dir)
     report = volatility_report_rows(spark, data_dir)
     write_csv(report, f"{out}/csv")
-    return read_csv(spark, f"{out}/csv", report.schema)
+    return read_csv_rows(spark, f"{out}/csv", report.schema).select(report.columns)
 
 
 def category_volatility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,11 +143,12 @@ def model_table_from_files(
 
     Rows are cleaned and set aside as by the three ingest jobs, whose tables are
     written below ``out_dir`` (a new folder by default) beside the model table.
+    Rows that cannot be read are kept there too, as ``unreadable``.
     """
     out = out_dir or fresh_dir(spark, "model_table_from_files")
-    snapshot = store_snapshot(read_snapshot_csv(spark, snapshot_path), f"{out}/snapshot")
-    history = store_history(read_history_csv(spark, history_path), f"{out}/history")
-    metrics = store_metrics(data_rows(read_metrics_csv(spark, metrics_path)), f"{out}/metrics")
+    snapshot = store_snapshot(read_snapshot_csv(spark, snapshot_path, f"{out}/snapshot/unreadable"), f"{out}/snapshot")
+    history = store_history(read_history_csv(spark, history_path, f"{out}/history/unreadable"), f"{out}/history")
+    metrics = store_metrics(data_rows(read_metrics_csv(spark, metrics_path, f"{out}/metrics/unreadable")), f"{out}/metrics")
     profile = profile_history(history.select("symbol", "obs_ts", "seq", "value"))
     return write_table(join_model_table(snapshot, profile, metrics), f"{out}/model_table")
 

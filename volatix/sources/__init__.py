@@ -1,5 +1,6 @@
 """Input schemas, readers and sinks."""
 
+from volatix.sources.csv_files import read_csv_rows, set_aside
 from volatix.sources.readers import (
     HISTORY_TABLE,
     METRICS_TABLE,
@@ -10,19 +11,20 @@ from volatix.sources.readers import (
     read_snapshot,
     read_snapshot_raw,
 )
-from volatix.sources.sinks import VersionedTable, read_csv, write_csv, write_table
+from volatix.sources.sinks import VersionedTable, write_csv, write_table
 
 __all__ = [
     "HISTORY_TABLE",
     "METRICS_TABLE",
     "SNAPSHOT_TABLE",
     "VersionedTable",
-    "read_csv",
+    "read_csv_rows",
     "read_history",
     "read_history_raw",
     "read_metrics_sheet",
     "read_snapshot",
     "read_snapshot_raw",
+    "set_aside",
     "write_csv",
     "write_table",
 ]

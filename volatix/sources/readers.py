@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from volatix.functions.numeric import empty_to_null, nan_to_null
 from volatix.session import table_path
+from volatix.sources.csv_files import read_csv_rows, set_aside
 from volatix.sources.schemas import (
     CATEGORY_COLUMNS,
     HISTORY_SCHEMA,
@@ -26,7 +27,6 @@ from volatix.sources.schemas import (
     STOCK_DOUBLE_COLUMNS,
     STOCK_SNAPSHOT_SCHEMA,
 )
-from volatix.sources.sinks import read_csv
 
 SNAPSHOT_TABLE = "coin_snapshot"
 HISTORY_TABLE = "coin_history"
@@ -96,24 +96,16 @@ def read_metrics_sheet(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
-    """``read_snapshot_raw`` for a folder of CSV files."""
-    return clean_snapshot(read_csv(spark, path, SNAPSHOT_SCHEMA))
+def read_snapshot_csv(spark: SparkSession, path: str, aside: str) -> DataFrame:
+    """``read_snapshot_raw`` for CSV files; rows that cannot be read are written to ``aside``."""
+    return clean_snapshot(set_aside(read_csv_rows(spark, path, SNAPSHOT_SCHEMA), aside))
 
 
-def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
-    """``read_history_raw`` for a folder of CSV files."""
-    return clean_history(read_csv(spark, path, HISTORY_SCHEMA))
+def read_history_csv(spark: SparkSession, path: str, aside: str) -> DataFrame:
+    """``read_history_raw`` for CSV files; rows that cannot be read are written to ``aside``."""
+    return clean_history(set_aside(read_csv_rows(spark, path, HISTORY_SCHEMA), aside))
 
 
-def read_metrics_csv(spark: SparkSession, path: str) -> DataFrame:
-    """``read_metrics_sheet`` for CSV files; columns are taken by position.
-
-    One task reads a file from its start, so the ids that Spark gives rows
-    rise along the file, and the smallest marks its first row.
-    """
-    rows = read_csv(spark, path, METRICS_SHEET_SCHEMA).select(
-        *METRICS_SHEET_COLUMNS, F.monotonically_increasing_id().alias("_id"), F.col("_metadata.file_path").alias("_file")
-    )
-    first = rows.groupBy("_file").agg(F.min("_id").alias("_first"))
-    return rows.join(first, "_file").select(*METRICS_SHEET_COLUMNS, (F.col("_id") - F.col("_first")).alias("_row"), "_file")
+def read_metrics_csv(spark: SparkSession, path: str, aside: str) -> DataFrame:
+    """``read_metrics_sheet`` for CSV files; rows of another width are written to ``aside``."""
+    return set_aside(read_csv_rows(spark, path, METRICS_SHEET_SCHEMA), aside)

@@ -80,3 +80,6 @@ METRICS_SCHEMA = T.StructType(
         T.StructField("mdd", T.DoubleType()),
     ]
 )
+
+# A price file without times: one line for each price, oldest first.
+PRICE_FILE_SCHEMA = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("value", T.DoubleType())])

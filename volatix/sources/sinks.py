@@ -32,7 +32,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, partition_by: list[
     """Write ``df`` as UTF-8 CSV, by default with a header, quoting where needed.
 
     Doubles are written in Java's shortest round-trip form and times with
-    their microseconds, so reading back with the same schema gives the same values.
+    their microseconds, so ``csv_files.read_csv_rows`` gives back the same values.
     """
     (
         df.write.mode("overwrite")
@@ -50,27 +50,6 @@ def write_csv(df: DataFrame, path: str, header: bool = True, partition_by: list[
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder of CSV files with headers, such as ``write_csv`` writes, under ``schema``.
-
-    Texts may hold line breaks, so each file is read by one task.
-    """
-    return (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("encoding", "UTF-8")
-        .option("timestampFormat", CSV_TIMES)
-        .option("escape", '"')
-        .option("multiLine", "true")
-        .option("nullValue", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("emptyValue", "")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-
-
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
