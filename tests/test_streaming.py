@@ -11,6 +11,7 @@ import pytest
 
 from tests.conftest import normalized, sf_dir
 from volatix.plans import history, maintenance, snapshot
+from volatix.sources import buckets
 from volatix.streaming import jobs
 
 PARTS = 4
@@ -108,20 +109,20 @@ def test_merge_and_upsert_reruns_change_nothing(spark, out_dir):
     assert _rows(cur, cc) == _rows(latest, cc) == _rows(cur2, cc)
 
 
-def test_interrupted_merge_is_rerun_cleanly(spark, out_dir):
-    """A merge whose version folder was written but never committed is ignored
-    and replaced by the next attempt."""
-    from volatix.sources.sinks import VersionedTable
+def stop(*_):
+    raise InterruptedError
 
+
+def test_interrupted_merge_is_rerun_cleanly(spark, out_dir, monkeypatch):
+    """A merge whose files were written but never logged is ignored, and the next attempt writes its own."""
     source = sf_dir("sf0.001")
-    root = f"{out_dir}/h"
-    table = VersionedTable(spark, f"{root}/history", maintenance.HISTORY_STORE_SCHEMA)
+    table = maintenance.history_store(spark, f"{out_dir}/h/history")
     hist = history.read_history(spark, source)
-    partial = maintenance.merge_history_versions(
-        spark.createDataFrame([], maintenance.HISTORY_STORE_SCHEMA), maintenance.history_versions(hist.limit(10))
-    )
-    partial.write.mode("overwrite").parquet(f"{root}/history/v=0")
-    assert table.current_version() is None
-    got = maintenance.merge_history_increment(spark, source, out_dir=root)
+    monkeypatch.setattr(buckets.Log, "add", stop)
+    with pytest.raises(InterruptedError):
+        table.merge(maintenance.history_versions(hist.limit(10)), maintenance.merge_history_versions, "stopped")
+    monkeypatch.undo()
+    assert table.read().count() == 0
+    got = maintenance.merge_history_increment(spark, source, out_dir=f"{out_dir}/h")
     want = history.dedupe_price_history(spark, source)
     assert _rows(got, want.columns) == _rows(want, want.columns)

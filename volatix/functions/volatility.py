@@ -52,3 +52,8 @@ def utc_date(ts: str | Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     micros = F.unix_micros(col_(ts))
     return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_month(ts: str | Column) -> Column:
+    """Year and month of a timestamp in UTC, such as ``2024-07``."""
+    return F.substring(utc_date(ts).cast("string"), 1, 7)

@@ -1,9 +1,9 @@
 """Table maintenance: merging history increments and upserting snapshot runs.
 
-Both tables are ``VersionedTable``s: each merge writes a complete new version
-and commits it under the id of the batch it applied. Replaying a committed
-batch is a no-op, and a merge that stops before its commit leaves the
-previous version current, so every step can simply be rerun.
+Both tables are ``BucketedTable``s: each merge rewrites the buckets that its
+rows touch and commits them under the id of the batch it applied. Replaying a
+committed batch is a no-op, and a merge that stops before its commit leaves the
+table as it was, so every step can simply be rerun.
 
 The stored tables carry the set of source row identities per key (``seqs``
 for the history, ``row_ids`` for the snapshot), so version counts stay exact
@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from volatix.plans import sql_views as _q
+from volatix.functions.volatility import utc_date, utc_month
 from volatix.plans.history import DEDUPE_PRICE_HISTORY_SQL
 from volatix.session import job_dir
+from volatix.sources.buckets import BucketedTable
 from volatix.sources.readers import read_history, read_snapshot
 from volatix.sources.schemas import HISTORY_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
-from volatix.sources.sinks import VersionedTable
 
 HISTORY_STORE_SCHEMA = T.StructType(
     [*HISTORY_SCHEMA.fields, T.StructField("seqs", T.ArrayType(T.LongType()))]
@@ -54,6 +55,11 @@ def _ts(value: str) -> F.Column:
 # --------------------------------------------------------------------------
 
 
+def history_store(spark: SparkSession, root: str) -> BucketedTable:
+    """The stored history, by month, since new prices are mostly recent ones, and with each asset's day in one place."""
+    return BucketedTable(spark, root, HISTORY_STORE_SCHEMA, ["symbol", utc_date("obs_ts")], utc_month("obs_ts"))
+
+
 def history_versions(rows: DataFrame) -> DataFrame:
     """Raw history rows in store form: each row its own one-element seq set."""
     return rows.select(*[f.name for f in HISTORY_SCHEMA.fields], F.array(F.col("seq")).alias("seqs"))
@@ -93,15 +99,13 @@ def merge_history_increment(
     """Store the history ingested before ``split_at`` deduplicated, then merge the
     rest into it by (symbol, obs_ts). Rerunning either step changes nothing."""
     root = job_dir(spark, "merge_history_increment", out_dir, data_dir)
-    table = VersionedTable(spark, f"{root}/history", HISTORY_STORE_SCHEMA)
+    table = history_store(spark, f"{root}/history")
     history = read_history(spark, data_dir)
     cut = _ts(split_at)
     first = history.where(F.col("ingested_at") < cut)
     second = history.where(F.col("ingested_at") >= cut)
     for rows in (first, second):
-        name = batch_id(rows)
-        if not table.has_batch(name):
-            table.commit(merge_history_versions(table.read(), history_versions(rows)), name)
+        table.merge(history_versions(rows), merge_history_versions, batch_id(rows))
     return history_table_view(table.read())
 
 
@@ -110,6 +114,10 @@ def merge_history_increment(
 # --------------------------------------------------------------------------
 
 
+def snapshot_store(spark: SparkSession, root: str) -> BucketedTable:
+    return BucketedTable(spark, root, SNAPSHOT_STORE_SCHEMA, ["symbol"])
+
+
 def snapshot_versions(rows: DataFrame) -> DataFrame:
     """Snapshot rows in store form, each with the identity of its full content."""
     # JSON keeps only milliseconds of a time, so the microseconds go along.
@@ -144,13 +152,11 @@ def upsert_snapshot_current(
     """Write the captures before ``split_at`` as the current table, then upsert
     the later captures by symbol. No symbol is ever deleted; reruns are no-ops."""
     root = job_dir(spark, "upsert_snapshot_current", out_dir, data_dir)
-    table = VersionedTable(spark, f"{root}/current", SNAPSHOT_STORE_SCHEMA)
+    table = snapshot_store(spark, f"{root}/current")
     snap = read_snapshot(spark, data_dir)
     cut = _ts(split_at)
     for rows in (snap.where(F.col("captured_at") < cut), snap.where(F.col("captured_at") >= cut)):
-        name = batch_id(rows)
-        if not table.has_batch(name):
-            table.commit(upsert_snapshot_versions(table.read(), snapshot_versions(rows)), name)
+        table.merge(snapshot_versions(rows), upsert_snapshot_versions, batch_id(rows))
     return current_snapshot_view(table.read())
 
 

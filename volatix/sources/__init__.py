@@ -1,5 +1,6 @@
 """Input schemas, readers and sinks."""
 
+from volatix.sources.buckets import BucketedTable
 from volatix.sources.csv_files import read_csv_rows, set_aside
 from volatix.sources.readers import (
     HISTORY_TABLE,
@@ -11,13 +12,13 @@ from volatix.sources.readers import (
     read_snapshot,
     read_snapshot_raw,
 )
-from volatix.sources.sinks import VersionedTable, write_csv, write_table
+from volatix.sources.sinks import write_csv, write_table
 
 __all__ = [
+    "BucketedTable",
     "HISTORY_TABLE",
     "METRICS_TABLE",
     "SNAPSHOT_TABLE",
-    "VersionedTable",
     "read_csv_rows",
     "read_history",
     "read_history_raw",

@@ -1,20 +1,12 @@
-"""Sinks: whole-table writes, CSV export and a versioned table for upserts.
+"""Sinks: whole-table writes and CSV export.
 
 Whole-table writes use Spark's overwrite mode, so a rerun replaces the table.
-Tables that are merged into (history increments, snapshot upserts, streaming
-upserts) are versioned instead: every merge writes a complete new version
-folder and then appends one commit record. A merge that stops part-way leaves
-an uncommitted folder that readers ignore and the next attempt replaces, so
-reruns are safe.
+Tables that are merged into are in ``buckets``.
 """
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-
+from pyspark.sql import DataFrame
 
 CSV_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -48,74 +40,3 @@ def write_csv(df: DataFrame, path: str, header: bool = True, partition_by: list[
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
-
-
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("batch", T.StringType()),
-    ]
-)
-
-
-class VersionedTable:
-    """A parquet table whose every change is a new, committed version.
-
-    Layout: ``<root>/v=<n>/`` holds version n in full and ``<root>/_commits/``
-    holds one small JSON record per committed version (and the id of the batch
-    it applied). The current table is the highest committed version.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
-        except Exception as exc:  # no commit folder yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-
-    def committed(self) -> list[tuple[int, str]]:
-        """Committed (version, batch id) pairs; a handful of rows per table."""
-        commits = self._commits()
-        if commits is None:
-            return []
-        return [(r["version"], r["batch"]) for r in commits.collect()]
-
-    def current_version(self) -> int | None:
-        versions = [v for v, _ in self.committed()]
-        return max(versions) if versions else None
-
-    def has_batch(self, batch: str) -> bool:
-        return any(b == batch for _, b in self.committed())
-
-    def read(self) -> DataFrame:
-        """The current version, or an empty table before the first commit."""
-        v = self.current_version()
-        if v is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={v}")
-
-    def commit(self, df: DataFrame, batch: str) -> DataFrame:
-        """Write ``df`` as the next version and commit it for ``batch``.
-
-        A batch id that is already committed is skipped, which makes replays
-        of the same batch no-ops.
-        """
-        if self.has_batch(batch):
-            return self.read()
-        current = self.current_version()
-        nxt = 0 if current is None else current + 1
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(f"{self.root}/v={nxt}")
-        record = json.dumps({"version": nxt, "batch": batch})
-        (
-            self.spark.createDataFrame([(record,)], "value string")
-            .coalesce(1)
-            .write.mode("append")
-            .text(f"{self.root}/_commits")
-        )
-        return self.read()

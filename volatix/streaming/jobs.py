@@ -9,19 +9,18 @@ Exactly-once output comes from two patterns:
 
 * append-style sinks are written per micro-batch into ``batch=<id>`` folders
   with overwrite, so a replayed batch replaces its own output;
-* keyed result tables are ``VersionedTable``s committed under the batch id,
-  so a replayed batch is skipped.
+* keyed result tables are ``BucketedTable``s that log the batches they have,
+  so a replayed batch is skipped, and a batch rewrites only what it touches.
 
-Jobs whose result depends on rows that arrive out of order (rolling windows,
-daily closes, profiles) keep the clean feed as a stored, append-only table and
-recompute only the keys touched by each batch from it.
+Late rows change earlier results: ``rolling_store`` works out again only the
+months whose windows they reach, and daily closes only the days they fall on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,23 +34,21 @@ from volatix.plans.history import (
     INGEST_PRICE_HISTORY_SQL,
     ROLLING_PRICE_STDDEV_SQL,
     daily_closes,
-    dedupe_history,
-    profile_history,
-    rolling_by_asset,
 )
 from volatix.plans.maintenance import (
-    HISTORY_STORE_SCHEMA,
-    SNAPSHOT_STORE_SCHEMA,
     UPSERT_SNAPSHOT_CURRENT_SQL,
     current_snapshot_view,
+    history_store,
     history_table_view,
     history_versions,
     merge_history_versions,
+    snapshot_store,
     snapshot_versions,
     upsert_snapshot_versions,
 )
 from volatix.plans.snapshot import LABEL_COLUMNS, VOLATILITY_LABELS_SQL, with_volatility_labels
 from volatix.session import job_dir
+from volatix.sources.buckets import BucketedTable, replacing
 from volatix.sources.readers import HISTORY_TABLE, SNAPSHOT_TABLE
 from volatix.sources.schemas import (
     CATEGORY_COLUMNS,
@@ -59,12 +56,8 @@ from volatix.sources.schemas import (
     SNAPSHOT_DOUBLE_COLUMNS,
     SNAPSHOT_SCHEMA,
 )
-from volatix.sources.sinks import VersionedTable
+from volatix.streaming.rolling_store import RollingStore
 
-PROFILE_SCHEMA = T.StructType(
-    [T.StructField("symbol", T.StringType())]
-    + [T.StructField(c, T.DoubleType()) for c in ("std_dev", "max_value", "min_value", "avg_value", "percent_sd", "value_volatility_score")]
-)
 DAILY_SCHEMA = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
@@ -76,16 +69,6 @@ DAILY_SCHEMA = T.StructType(
         T.StructField("n_obs", T.LongType()),
     ]
 )
-ROLLING_SCHEMA = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("obs_ts", T.TimestampType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("rolling_std", T.DoubleType()),
-        T.StructField("window_rows", T.IntegerType()),
-    ]
-)
 DAILY_STATS_SCHEMA = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
@@ -155,6 +138,10 @@ def run_to_end(
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def _month(day: str) -> Column:
+    return F.substring(F.col(day).cast("string"), 1, 7)
+
+
 def _keyed(df: DataFrame) -> DataFrame:
     return df.where(F.col("symbol").isNotNull() & F.col("obs_ts").isNotNull())
 
@@ -192,52 +179,22 @@ def stream_history_dedupe(
     """A current-price table kept up to date from the feed: each batch is merged
     by (symbol, obs_ts), latest ingested_at then larger seq winning."""
     root = job_dir(spark, "stream_history_dedupe", out_dir, data_dir)
-    table = VersionedTable(spark, f"{root}/current", HISTORY_STORE_SCHEMA)
+    table = history_store(spark, f"{root}/current")
     source = _keyed(clean_history_stream(stream_table(spark, data_dir, HISTORY_TABLE, HISTORY_SCHEMA, max_files)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream-{batch_id}"
-        if not table.has_batch(tag):
-            table.commit(merge_history_versions(table.read(), history_versions(batch)), tag)
+        table.merge(history_versions(batch), merge_history_versions, f"stream-{batch_id}")
 
     run_to_end(source, f"{root}/_checkpoint", handle)
     return history_table_view(table.read())
 
 
-def _touched_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    root: str,
-    schema: T.StructType,
-    keys: list[str],
-    touched_keys: Callable[[DataFrame], DataFrame],
-    recompute: Callable[[DataFrame], DataFrame],
-    max_files: int | None,
-) -> DataFrame:
-    """Shared driver of the recompute-touched-keys jobs.
-
-    Every batch is appended to the stored clean feed (``<root>/feed``); the
-    keys it touches are recomputed from the whole stored feed of those keys
-    and replace their rows in the result table.
-    """
-    table = VersionedTable(spark, f"{root}/result", schema)
+def _rolling_store(spark: SparkSession, data_dir: str, root: str, max_files: int | None) -> RollingStore:
+    """Rolling deviations of the whole feed, up to date with all input that has arrived."""
+    store = RollingStore(spark, f"{root}/rolling")
     source = _keyed(clean_history_stream(stream_table(spark, data_dir, HISTORY_TABLE, HISTORY_SCHEMA, max_files)))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream-{batch_id}"
-        if table.has_batch(tag):
-            return
-        write_batch(batch, f"{root}/feed", batch_id)
-        feed = read_batches(spark, f"{root}/feed", HISTORY_SCHEMA)
-        touched = touched_keys(spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/feed/batch={batch_id}")).distinct()
-        symbols = touched.select("symbol").distinct()
-        fresh = recompute(feed.join(symbols, "symbol", "left_semi"))
-        fresh = fresh.join(touched, keys, "left_semi")
-        kept = table.read().join(touched, keys, "left_anti")
-        table.commit(kept.unionByName(fresh.select(*[f.name for f in schema.fields])), tag)
-
-    run_to_end(source, f"{root}/_checkpoint", handle)
-    return table.read()
+    run_to_end(source, f"{root}/_checkpoint", lambda batch, batch_id: store.add(batch, f"stream-{batch_id}"))
+    return store
 
 
 def stream_history_profile(
@@ -245,43 +202,38 @@ def stream_history_profile(
 ) -> DataFrame:
     """Each asset's price profile kept current while the feed streams in; late
     rows are placed by obs_ts, then seq, so the final table equals the batch profile."""
-    root = job_dir(spark, "stream_history_profile", out_dir, data_dir)
-    return _touched_refresh(
-        spark, data_dir, root, PROFILE_SCHEMA, ["symbol"],
-        lambda b: b.select("symbol"),
-        lambda feed: profile_history(feed.select("symbol", "obs_ts", "seq", "value")),
-        max_files,
-    )
+    return _rolling_store(spark, data_dir, job_dir(spark, "stream_history_profile", out_dir, data_dir), max_files).profile()
 
 
-def stream_daily_close(
+def stream_rolling_volatility(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Daily open/high/low/close per asset from the feed; a day is recomputed
-    whenever a late or restated price for it arrives."""
-    root = job_dir(spark, "stream_daily_close", out_dir, data_dir)
-    return _touched_refresh(
-        spark, data_dir, root, DAILY_SCHEMA, ["symbol", "obs_date"],
-        lambda b: b.select("symbol", utc_date("obs_ts").alias("obs_date")),
-        lambda feed: daily_closes(dedupe_history(feed)),
-        max_files,
-    )
+    """Each observation's 10-row rolling deviation within its asset; a late row
+    corrects the windows that it falls into."""
+    return _rolling_store(spark, data_dir, job_dir(spark, "stream_rolling_volatility", out_dir, data_dir), max_files).rows.read()
 
 
-def stream_rolling_volatility(
+def stream_daily_close(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Each observation's 10-row rolling deviation within its asset; a late row
-    makes its asset's windows be recomputed, so the final rows are corrected."""
-    root = job_dir(spark, "stream_rolling_volatility", out_dir, data_dir)
+    """Daily open/high/low/close per asset from the feed; a day is worked out
+    again whenever a late or restated price for it arrives."""
+    root = job_dir(spark, "stream_daily_close", out_dir, data_dir)
+    prices = history_store(spark, f"{root}/prices")
+    closes = BucketedTable(spark, f"{root}/closes", DAILY_SCHEMA, ["symbol"], _month("obs_date"))
+    source = _keyed(clean_history_stream(stream_table(spark, data_dir, HISTORY_TABLE, HISTORY_SCHEMA, max_files)))
+    day = ["symbol", "obs_date"]
 
-    def recompute(feed: DataFrame) -> DataFrame:
-        rolled = rolling_by_asset(feed.select("symbol", "obs_ts", "seq", "value"))
-        return rolled.select(*[f.name for f in ROLLING_SCHEMA.fields])
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        prices.merge(history_versions(batch), merge_history_versions, f"stream-{batch_id}")
+        touched = batch.select("symbol", utc_date("obs_ts").alias("obs_date")).distinct()
+        known = prices.read_touched(batch).withColumn("obs_date", utc_date("obs_ts")).join(touched, day, "left_semi")
+        # A day whose only price was withdrawn has no row any more, so touched days go first.
+        renewed = lambda old, rows: old.join(touched, day, "left_anti").unionByName(rows)
+        closes.merge(daily_closes(known), renewed, f"stream-{batch_id}")
 
-    return _touched_refresh(
-        spark, data_dir, root, ROLLING_SCHEMA, ["symbol"], lambda b: b.select("symbol"), recompute, max_files
-    )
+    run_to_end(source, f"{root}/_checkpoint", handle)
+    return closes.read()
 
 
 def stream_daily_stats_on_time(
@@ -298,7 +250,7 @@ def stream_daily_stats_on_time(
     each micro-batch's updated groups replace their rows in the result table.
     """
     root = job_dir(spark, "stream_daily_stats_on_time", out_dir, data_dir)
-    table = VersionedTable(spark, f"{root}/result", DAILY_STATS_SCHEMA)
+    table = BucketedTable(spark, f"{root}/result", DAILY_STATS_SCHEMA, ["symbol"], _month("obs_date"))
     source = _keyed(clean_history_stream(stream_table(spark, data_dir, HISTORY_TABLE, HISTORY_SCHEMA, max_files)))
     delay = F.unix_micros("ingested_at") - F.unix_micros("obs_ts")
     late = delay > F.lit(late_after_seconds * 1_000_000)
@@ -321,11 +273,7 @@ def stream_daily_stats_on_time(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream-{batch_id}"
-        if table.has_batch(tag):
-            return
-        kept = table.read().join(batch.select("symbol", "obs_date"), ["symbol", "obs_date"], "left_anti")
-        table.commit(kept.unionByName(batch.select(*[f.name for f in DAILY_STATS_SCHEMA.fields])), tag)
+        table.merge(batch.select(DAILY_STATS_SCHEMA.names), replacing(["symbol", "obs_date"]), f"stream-{batch_id}")
 
     writer = (
         stats.writeStream.outputMode("update")
@@ -342,15 +290,13 @@ def stream_snapshot_upsert(
     """The current-snapshot table kept up to date from streamed captures; the
     latest captured_at wins whatever the arrival order."""
     root = job_dir(spark, "stream_snapshot_upsert", out_dir, data_dir)
-    table = VersionedTable(spark, f"{root}/current", SNAPSHOT_STORE_SCHEMA)
+    table = snapshot_store(spark, f"{root}/current")
     source = clean_snapshot_stream(stream_table(spark, data_dir, SNAPSHOT_TABLE, SNAPSHOT_SCHEMA, max_files))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.where(F.col("symbol").isNull()), f"{root}/quarantine", batch_id)
-        tag = f"stream-{batch_id}"
-        if not table.has_batch(tag):
-            keyed = snapshot_versions(batch.where(F.col("symbol").isNotNull()))
-            table.commit(upsert_snapshot_versions(table.read(), keyed), tag)
+        keyed = snapshot_versions(batch.where(F.col("symbol").isNotNull()))
+        table.merge(keyed, upsert_snapshot_versions, f"stream-{batch_id}")
 
     run_to_end(source, f"{root}/_checkpoint", handle)
     return current_snapshot_view(table.read())
