@@ -75,6 +75,7 @@ class BucketedTable:
         self.spark, self.root, self.keys, self.log = spark, root.rstrip("/"), list(keys), Log(spark, f"{root.rstrip('/')}/log")
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.area, self.bucket_rows = (F.lit("all") if area is None else area.cast("string")), bucket_rows
+        self.fewest = FEWEST if area is None else 1
 
     def state(self) -> State:
         """The current state; the log has one record of bucket names for each change."""
@@ -128,7 +129,7 @@ class BucketedTable:
         """The state before a change, after dealing the table anew if it has outgrown its buckets."""
         state = self.state()
         if not state.hashes:
-            state.hashes = FEWEST
+            state.hashes = self.fewest
             while rows.count() > GROWTH * self.bucket_rows * state.hashes:
                 state.hashes *= GROWTH
         elif state.rows > GROWTH * self.bucket_rows * max(state.hashes, len(state.places)):
@@ -145,6 +146,9 @@ class BucketedTable:
         state = self._ready(rows)
         if batch not in state.batches:
             touched = self._touched(rows, state.hashes)
+            if not touched:
+                self.log.add({"version": state.version + 1, "batch": batch, "hashes": state.hashes, "folder": None, "replaced": [], "written": [], "rows": 0})
+                return
             self._write(combine(self._read(state, touched), rows), state, state.hashes, touched, batch)
 
     def append(self, rows: DataFrame, batch: str) -> None:

@@ -87,7 +87,7 @@ class RollingStore:
         known = unpacked(tails.join(first.select("symbol"), "symbol", "left_semi"))
         return {
             "new": rolled_after(batch.join(late, "symbol", "left_anti"), unpacked(behind)),
-            "late": self._repaired(batch.join(late, "symbol", "left_semi"), late),
+            "late": self.spark.createDataFrame([], ROWS) if late.isEmpty() else self._repaired(batch.join(late, "symbol", "left_semi"), late),
             "latest": last_rows(batch.unionByName(known), ["symbol"]),
         }
 
