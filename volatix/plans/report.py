@@ -13,9 +13,10 @@ from volatix.plans.metrics import data_rows, metrics_table, store_metrics
 from volatix.plans.snapshot import current_snapshot, encode_categories, features_from_snapshot, store_snapshot, with_volatility_labels
 from volatix.plans import sql_views as _q
 from volatix.plans.snapshot import SNAPSHOT_FEATURES_BODY as _SNAPSHOT_FEATURES_BODY
-from volatix.session import fresh_dir, run_dir
-from volatix.sources.readers import read_history, read_history_csv, read_metrics_csv, read_snapshot, read_snapshot_csv
+from volatix.session import fresh_dir, output_root, run_dir, table_path
+from volatix.sources.readers import HISTORY_TABLE, METRICS_TABLE, SNAPSHOT_TABLE, read_history, read_history_csv, read_metrics_csv, read_snapshot, read_snapshot_csv
 from volatix.sources.schemas import CATEGORY_COLUMNS, SNAPSHOT_DOUBLE_COLUMNS
+from volatix.sources.buckets import Log
 from volatix.sources.csv_files import read_csv_rows
 from volatix.sources.sinks import write_csv, write_table
 
@@ -111,6 +112,26 @@ def model_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_model_table(read_snapshot(spark, data_dir), history_profile(spark, data_dir), metrics_table(spark, data_dir))
 
 
+def inputs_name(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
+    """A name for the present files of some input tables, from their paths, sizes and times of change; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(data_dir, t) for t in tables])
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return "-".join(str(x) for x in files.agg(F.count(F.lit(1)), digest).first())
+
+
+def stored_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled model table of the tables in ``data_dir``, built once for as long as their files stay the same."""
+    name = inputs_name(spark, data_dir, (SNAPSHOT_TABLE, HISTORY_TABLE, METRICS_TABLE))
+    log = Log(spark, f"{output_root(spark)}/model_tables/log")
+    found = [r["folder"] for r in log.records() if r["inputs"] == name]
+    if found:
+        return spark.read.parquet(found[0])
+    folder = fresh_dir(spark, "model_tables")
+    table = write_table(model_table_rows(spark, data_dir), folder)
+    log.add({"inputs": name, "folder": folder})
+    return table
+
+
 def join_model_table(snap: DataFrame, prof: DataFrame, metrics: DataFrame) -> DataFrame:
     """Encoded, labelled snapshot rows joined with the history profile and the
     metrics rows on the exact symbol."""

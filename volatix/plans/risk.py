@@ -34,7 +34,7 @@ from volatix.operators.positions import number_in_order
 from volatix.operators.scaling import fit_scaling, scaled
 from volatix.operators.split import exact_holdout
 from volatix.plans.maintenance import batch_id
-from volatix.plans.report import model_table_rows, volatility_report_rows
+from volatix.plans.report import stored_model_table, volatility_report_rows
 from volatix.plans.snapshot import stored_dictionary
 from volatix.session import output_root, run_dir
 from volatix.sources.readers import read_snapshot
@@ -133,9 +133,9 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, data_dir: str, root: str, settings: Settings) -> Prepared:
-    """Write the model table, the split (and quarantined symbols) and the
-    feature matrix under ``root``; fit scaling statistics on training rows."""
-    model_table = write_table(model_table_rows(spark, data_dir), f"{root}/model_table")
+    """Write the split (and quarantined symbols) and the feature matrix of the
+    stored model table under ``root``; fit scaling statistics on training rows."""
+    model_table = stored_model_table(spark, data_dir)
     unique, split, conflicts = split_model_rows(model_table, settings.seed, settings.test_fraction)
     write_table(conflicts, f"{root}/quarantine")
     split = write_table(split, f"{root}/split")
@@ -271,7 +271,7 @@ SCORE_COLUMNS = ["symbol", "risk_score1", "risk_score2", "risk_score3", "risk_sc
 def holdout_split(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """The shared hold-out split (``symbol, held_out``), written with the quarantined symbols."""
     root = run_dir(spark, "holdout_split", out_dir)
-    model_table = write_table(model_table_rows(spark, data_dir), f"{root}/model_table")
+    model_table = stored_model_table(spark, data_dir)
     _, split, conflicts = split_model_rows(model_table, seed)
     write_table(conflicts, f"{root}/quarantine")
     return write_table(split, f"{root}/split")
