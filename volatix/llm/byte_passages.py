@@ -19,7 +19,10 @@ from volatix.llm.words import mixed
 from volatix.session import table_path
 
 BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64))
-GRAM = 16
+# Keys as long as this are shared by copied text, hardly ever by common phrases.
+GRAM = 64
+# 20,000 strings of one key take up about 60 MB in a task.
+ROOM = 100
 
 
 def raw_bytes(text: str | None) -> np.ndarray:
@@ -32,7 +35,7 @@ def column_by_column(length: int):
     def compare(table: pa.Table, strings: list[np.ndarray]) -> pa.Table:
         key, lead = table["key"].to_numpy(), table["lead"].to_numpy()
         left = length - GRAM
-        columns = np.full((left + length, len(strings)), 256, np.int64)
+        columns = np.full((left + length, len(strings)), 256, np.int16)
         for row, string in enumerate(strings):
             columns[left - lead[row] : left - lead[row] + len(string), row] = string
         bucket = np.cumsum(np.append(0, np.diff(key) != 0)) * 257
@@ -73,7 +76,7 @@ def without_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     cross documents. A null text is empty. Rows without doc_id are kept whole;
     rows that share a doc_id count as places of their own.
     """
-    windows = Windows(length, GRAM, lambda text: BYTE_CODES[raw_bytes(text)], raw_bytes, column_by_column(length), earlier=False)
+    windows = Windows(length, GRAM, lambda text: BYTE_CODES[raw_bytes(text)], raw_bytes, column_by_column(length), earlier=False, room=ROOM)
     found = repeated_windows(docs, windows).select(F.col("doc_id").alias("_doc"), "spans")
     joined = docs.select("doc_id", "text").join(found, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "text", "spans")
 

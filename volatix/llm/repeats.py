@@ -35,7 +35,8 @@ class Windows:
     """``units`` turns a text into hashes of its units and ``codes`` into what
     travels in a packed string. ``compare`` finds the repeated windows of a
     batch of strings. With ``earlier`` a window counts as repeated only in
-    documents after the first that has it."""
+    documents after the first that has it. One task compares up to ``room`` times
+    ``CROWDED`` different strings of a key; more are counted by ``crowded_keys``."""
 
     length: int
     gram: int
@@ -43,6 +44,7 @@ class Windows:
     codes: Callable[[str | None], np.ndarray]
     compare: Callable[[pa.Table, list[np.ndarray]], pa.Table]
     earlier: bool
+    room: int = 1
 
 
 def sliding_first_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -146,8 +148,8 @@ def repeated_windows(docs: DataFrame, windows: Windows) -> DataFrame:
         codes = [np.frombuffer(x, f"u{size}") for x in table["packed"].to_pylist()]
         return windows.compare(table, codes).to_batches()
 
-    bucketed = texts.where(F.col("kinds") <= CROWDED).repartition("key").sortWithinPartitions("key")
-    runs = whole.unionByName(bucketed.mapInArrow(compare, RUNS)).unionByName(crowded_keys(texts.where(F.col("kinds") > CROWDED), windows, size))
+    bucketed = texts.where(F.col("kinds") <= CROWDED * windows.room).repartition("key").sortWithinPartitions("key")
+    runs = whole.unionByName(bucketed.mapInArrow(compare, RUNS)).unionByName(crowded_keys(texts.where(F.col("kinds") > CROWDED * windows.room), windows, size))
     spans = members.drop("n").join(runs, ["key", "digest"]).where(F.col("earliest") < F.col("doc_id"))
     start = F.col("first") + F.col("at")
     span = F.struct(start.alias("start"), (start + F.col("n") + windows.length - 1).alias("end"))
