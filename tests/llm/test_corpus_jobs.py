@@ -223,6 +223,11 @@ def test_notice_inside_an_article_is_left_out(spark):
     assert host_texts(spark, bodies) == [f"Title {i}\nText {i}" for i in range(4)]
 
 
+def test_articles_keep_a_subheading_that_they_share(spark):
+    bodies = [f"<article><h1>Title {i}</h1><p>Text {i}</p><h2>Conclusion</h2><p>End {i}</p><div>Notice</div></article>" for i in range(4)]
+    assert host_texts(spark, bodies) == [f"Title {i}\nText {i}\nConclusion\nEnd {i}" for i in range(4)]
+
+
 def test_names_do_not_rule_out_an_article():
     texts = lambda html: main_text.main_blocks(main_text.parse(html))
     assert texts("<p>Top</p><div class='content-sidebar-wrap'><article><p>Text</article></div>") == ["Text"]

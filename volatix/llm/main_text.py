@@ -48,6 +48,7 @@ ASIDE_WORDS = frozenset(
     "footer login menu modal nav navbar navigation newsletter notice notices pager pagination popup promo related replies respond "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 SURE_PAGES = 3
 ONCE, IN_ROW, IN_GROUP = range(3)
 
@@ -211,8 +212,10 @@ def main_blocks(root: Element, fixed: Collection[str] = ()) -> list[str]:
         path = f"{path}<{node.label}>"
         for child in node.children:
             if isinstance(child, str):
-                if inside and (not heading_only or node.name in ("h1", "h2", "h3", "h4", "h5", "h6")):
-                    if not fixed or text_digest(path, child) not in fixed:
+                heading = node.name in HEADINGS
+                if inside and (heading or not heading_only):
+                    # Articles of one host may share a subheading.
+                    if marked and heading or not fixed or text_digest(path, child) not in fixed:
                         blocks.append(child)
             elif not aside(child, in_article):
                 header = child.name == "header" or "header" in child.words and not articles(child)
@@ -266,7 +269,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     A null or empty html, or one without main text, gives an empty text. Pages
     without a host share one wrapper. Fixed texts are left out, inside a marked
-    article too, but count only from three different pages on, so copies of a page
+    article too, where only headings always stay; they count only from three different pages on, so copies of a page
     keep their text.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)^.*?://([^/?#]*)", 1)).alias("host")
