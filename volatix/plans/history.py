@@ -18,6 +18,7 @@ from volatix.operators.latest import latest_per_key
 from volatix.operators.positions import top_k_in_order
 from volatix.plans import sql_views as _q
 from volatix.operators.rolling import CHUNK, rolling_stddev, sequence_chunks, time_chunks
+from volatix.operators.sampling import sampled_mean_stddev
 from volatix.session import run_dir, table_path
 from volatix.sources.csv_files import read_csv_rows, set_aside
 from volatix.sources.readers import HISTORY_TABLE, read_history, read_history_raw
@@ -349,23 +350,30 @@ def approx_assets_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     )
 
 
-def approx_history_profile(spark: SparkSession, data_dir: str, chunk_rows: int = 100_000) -> DataFrame:
-    """A per-asset profile for very long histories.
+def approx_history_profile(spark: SparkSession, data_dir: str, busy_rows: int = 100_000) -> DataFrame:
+    """A per-asset profile that looks at only some windows of very long histories.
 
-    Busy assets are cut into time slices of about ``chunk_rows`` rows that
-    carry the rows before them, so no window is lost. Repeated and restated
-    rows count as they are, which saves the deduplication.
+    Row counts and the highest, lowest and mean price are exact. The mean rolling
+    deviation is exact for assets of up to ``busy_rows`` rows; for the others it
+    comes from as many slices of their time as keep its error below about 1%.
+    Repeated and restated rows count as they are, which saves the deduplication.
     """
     history = read_history(spark, data_dir).select("symbol", "obs_ts", "seq", "value")
-    rolled = rolling_by_asset(history, hot_rows=chunk_rows)
-    agg = rolled.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.avg("rolling_std").alias("std_dev"),
-        F.max("value").alias("max_value"),
-        F.min("value").alias("min_value"),
-        F.avg("value").alias("avg_value"),
+    return approx_profile(history, busy_rows)
+
+
+def approx_profile(history: DataFrame, busy_rows: int, slice_rows: int = 10_000) -> DataFrame:
+    """``approx_history_profile`` over keyed history rows."""
+    prices = history.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.max("value").alias("max_value"), F.min("value").alias("min_value"), F.avg("value").alias("avg_value")
     )
-    return with_relative_measures(agg, ("n_rows",))
+    # At most one name for each ``busy_rows`` rows.
+    busy = [r["symbol"] for r in prices.where(F.col("n_rows") > busy_rows).select("symbol").collect()]
+    is_busy = F.col("symbol").isin(busy) if busy else F.lit(False)
+    deviations = rolling_by_asset(history.where(~is_busy)).groupBy("symbol").agg(F.avg("rolling_std").alias("std_dev"))
+    if busy:
+        deviations = deviations.unionByName(sampled_mean_stddev(history.where(is_busy), WINDOW_ROWS, slice_rows).drop("n_windows"))
+    return with_relative_measures(prices.join(deviations, "symbol"), ("n_rows",))
 
 
 def approx_percent_sd_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
