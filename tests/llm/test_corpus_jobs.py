@@ -53,7 +53,6 @@ def test_tokens_come_back_from_shards_by_key(spark, docs, out_dir):
 
     file = os.path.join(folder(), "byte_bpe_50k.json")
     library = Tokenizer.from_file(file)
-    library.encode_special_tokens = True
     manifest = token_shards.write_shards(docs, f"{out_dir}/ids", file, end_id=0)
     keys = spark.createDataFrame([(k,) for k in [None, -5, 999, 3, *range(15)]], "doc_id long")
     found = {r.doc_id: r for r in token_shards.read_documents(manifest, f"{out_dir}/ids", keys).collect()}
@@ -247,6 +246,16 @@ def test_components_and_empty_tables(spark, docs):
     assert main_text.extract_main_text(none.selectExpr("doc_id page_id", "text url", "text html")).count() == 0
 
 
+def test_encoder_reads_special_tokens_like_the_library():
+    from tokenizers import Tokenizer
+
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        file = os.path.join(folder(), name)
+        own, library = encoder.TextEncoder(file), Tokenizer.from_file(file)
+        for text in ("Ends <|endoftext|> here", "<|endoftext|>", "a<|endoftext|><|startoftext|> b  c", "<|endoftext |> no"):
+            assert list(own.encode(text)) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_encoder_gives_the_same_ids_when_its_memory_is_full():
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         own = encoder.TextEncoder(os.path.join(folder(), name), remembered=10)

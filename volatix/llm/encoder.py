@@ -48,15 +48,16 @@ class _Remembered(dict):
 
 
 class TextEncoder:
-    """Encodes texts as arrays of unsigned 32-bit ids, without special tokens.
+    """Encodes texts as arrays of unsigned 32-bit ids, as the library does without adding special tokens.
 
+    A text that spells a special token itself is left to the library as a whole.
     At most twice ``remembered`` words are kept in memory, and as many pieces of
     the unusual ones.
     """
 
     def __init__(self, tokenizer_file: str, remembered: int = 600_000):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.remembered = remembered
         self.pieces = _Remembered(self._library_ids)
         self.words = _Remembered(self._word_ids)
@@ -77,6 +78,8 @@ class TextEncoder:
         """The ids of ``text``; none for a null or empty text."""
         if not text:
             return np.empty(0, np.uint32)
+        if any(token in text for token in self.special):
+            return np.frombuffer(self._library_ids(text), np.uint32)
         if SPACE_RUN.search(text):
             first, *rest = BEFORE_SPACE.split(text)
             rest = [piece[1:] for piece in rest]
