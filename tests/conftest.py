@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("coin_snapshot", "coin_history", "coin_metrics")
+TABLES = ("coin_snapshot", "coin_history", "coin_metrics", "stock_history")
 
 
 def data_root() -> str:
