@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ DECODED = f"{ENCODED}, decoded binary"
 CELLS = 65_537
 WIDTH = 1 << 20
 RARE = np.uint32(0xFFFFFFFF)
+ROWS = 256
 
 
 def read_ranks(file: str) -> dict[bytes, int]:
@@ -91,6 +92,12 @@ def word_ids(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
     return encode
 
 
+def few_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in small parts, so that a task holds what it makes for ``ROWS`` rows only."""
+    for batch in batches:
+        yield from (batch.slice(start, ROWS) for start in range(0, batch.num_rows, ROWS))
+
+
 def string_hashes(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string of an Arrow array, none of them empty."""
     if not len(strings):
@@ -143,7 +150,7 @@ def encode_texts(
     def look_up(batches):
         hashes, starts, sizes, ids = shared.value
         last = len(hashes) - 1
-        for batch in batches:
+        for batch in few_rows(batches):
             found, rare = [], []
             for row in batch["words"]:
                 texts = row.values
@@ -160,7 +167,7 @@ def encode_texts(
             )
 
     def fill(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             whole = []
             for found, rare in zip(batch["found"].to_pylist(), batch["rare"], strict=True):
                 values = np.frombuffer(found, np.uint32)
@@ -187,7 +194,7 @@ def decoder(ranks: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], Ite
     pieces = {rank: token for token, rank in ranks.items()}
 
     def decode(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             texts = [b"".join(map(pieces.__getitem__, np.frombuffer(ids or b"", np.uint32).tolist())) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
 
