@@ -111,6 +111,11 @@ def test_near_copy_links_are_complete(spark):
     assert {r.doc_id: r.set_id for r in members.collect()} == {**{i: i for i in range(5)}, 5: 4, 6: None, 7: 7}
 
 
+def test_near_copies_with_equal_sets_only(docs):
+    rows = near_copies.near_copy_groups(docs, width=4, percent=100).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {k: 0 if k == 1 else k for k, _ in texts()}
+
+
 @pytest.mark.parametrize("percent", [20, 50, 60, 80])
 def test_near_copies_at_any_threshold_share_a_key(percent):
     bands, rows = near_copies.bands_and_rows(percent)
@@ -146,6 +151,17 @@ def test_repeated_passages_equal_brute_force(docs, monkeypatch, crowded):
         assert by_byte[key].n_spans == len(re.findall(b"\1+", mask))
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    words = [f"w{i}" for i in range(400)]
+    passage = words[:120]
+    rows = [(1, passage), (2, words[200:260] + passage), (2, words[300:310]), (2, passage + words[320:330]), (3, words[200:260]), (3, words[200:260])]
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in rows], "doc_id long, text string")
+    cut = word_passages.without_repeated_passages(docs).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in cut) == [(1, 120, 0), (2, 10, 0), (2, 130, 120), (2, 180, 120), (3, 60, 60), (3, 60, 60)]
+    left = sorted((r.doc_id, bytes(r.kept).decode().split()) for r in byte_passages.without_repeated_bytes(docs).collect())
+    assert [(k, w) for k, w in left if w] == [(2, words[300:310]), (2, words[320:330])]
+
+
 def test_counts_and_learned_rules(spark, docs):
     rows = {r.doc_id: r for r in quality_rules.with_counts(docs).collect()}
     for key, text in texts():
@@ -176,6 +192,9 @@ def test_best_inner_products_equal_brute_force(spark):
         want += [(q, n + 1, int(j), int(scores[q, j])) for n, j in enumerate(best)]
     assert sorted(map(tuple, found)) == want
     assert nearest.best_inner_products(table.limit(0), table.limit(0)).count() == 0
+    wanted = table.where("vec_id in (7, 14)")
+    again = nearest.best_inner_products(table, wanted.unionAll(wanted), k=5, shard_rows=64).collect()
+    assert sorted(map(tuple, again)) == [r for r in want if r[0] in (7, 14)]
 
 
 def test_url_rules(spark):

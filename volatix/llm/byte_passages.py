@@ -77,8 +77,8 @@ def without_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     rows that share a doc_id count as places of their own.
     """
     windows = Windows(length, GRAM, lambda text: BYTE_CODES[raw_bytes(text)], raw_bytes, column_by_column(length), earlier=False, room=ROOM)
-    found = repeated_windows(docs, windows).select(F.col("doc_id").alias("_doc"), "spans")
-    joined = docs.select("doc_id", "text").join(found, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "text", "spans")
+    found = repeated_windows(docs, windows).select(F.col("doc_id").alias("_doc"), "text_id", "spans")
+    joined = docs.select("doc_id", "text").join(found, (F.col("doc_id") == F.col("_doc")) & (F.hash("text") == F.col("text_id")), "left").select("doc_id", "text", "spans")
 
     def cut(batches):
         for batch in batches:

@@ -102,7 +102,7 @@ class Tile:
 
 def tile_links(blocks: DataFrame, docs: DataFrame, width: int, percent: int, every: bool) -> DataFrame:
     """Links (a, b) between the documents of each block, found tile by tile."""
-    step = float(np.log(100 / percent))
+    step = float(np.log(100 / min(percent, 99)))  # equal sets are one document here, so 100 needs no narrower bands
     band = F.floor(F.log("n_shingles") / step).alias("band")
     members = blocks.select("id", F.col("component").alias("block"), "n_shingles", band)
     spread = members.groupBy("block", "band").agg(F.greatest(F.count("*") / TILE_DOCUMENTS, F.sum("n_shingles") / TILE_SHINGLES).alias("n"))

@@ -92,7 +92,9 @@ def best_inner_products(
     Returns query_id, rank (from 1), vec_id and score; ties go to the smaller
     vec_id, a query is no candidate for itself, and with fewer candidates all
     are returned. Rows with a null id, a null, empty or non-finite vector, or
-    another dimension than most, take no part. Scores are exact below 2**53.
+    another dimension than most, take no part. Repeated query rows count once;
+    if they differ in their vectors, the smallest one counts. A repeated
+    candidate takes as many places as it has rows. Scores are exact below 2**53.
     Work grows with queries times candidates; a task holds one block of
     queries and one shard at a time.
     """
@@ -102,7 +104,7 @@ def best_inner_products(
         F.col("vec_id").isNotNull() & (F.size("vector") == width)
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     )
-    candidates, queries = whole(candidates), whole(queries)
+    candidates, queries = whole(candidates), whole(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     parts = max(1, -(-candidates.count() // (shard_rows * shards_a_task)))
     blocks = max(1, -(-queries.count() // query_rows))
 

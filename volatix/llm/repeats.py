@@ -71,10 +71,11 @@ def strings_of(units: np.ndarray, length: int, gram: int) -> Iterator[tuple[np.n
 
 
 def repeated_windows(docs: DataFrame, windows: Windows) -> DataFrame:
-    """Where ``docs`` (doc_id, text) repeat: doc_id and spans, an array of
-    (start, end) in units that may overlap. Documents without repeats have no
-    row. Rows without doc_id take no part."""
-    docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    """Where ``docs`` (doc_id, text) repeat: doc_id, text_id and spans, an array
+    of (start, end) in units that may overlap. ``text_id`` is the text's
+    ``F.hash`` and tells texts under one doc_id apart. Documents without repeats
+    have no row. Rows without doc_id take no part."""
+    docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.hash("text").alias("text_id"), "text")
     able = docs.where(F.octet_length("text") >= windows.length)
 
     def keys(batches):
@@ -85,31 +86,31 @@ def repeated_windows(docs: DataFrame, windows: Windows) -> DataFrame:
     def strings(batches):
         for batch in batches:
             found = [
-                (np.full(len(s[0]), doc), *s)
-                for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
+                (np.full(len(s[0]), doc), np.full(len(s[0]), text_id, np.int32), *s)
+                for doc, text_id, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "text_id", "text")), strict=True)
                 for s in strings_of(windows.units(text), windows.length, windows.gram)
             ]
             if found:
-                doc, key, digest, first, n, lead = (np.concatenate(x) for x in zip(*found, strict=True))
+                doc, text_id, key, digest, first, n, lead = (np.concatenate(x) for x in zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (key, digest, doc, first, n.astype(np.int32), lead.astype(np.int32))],
-                    ["key", "digest", "doc_id", "first", "n", "lead"],
+                    [pa.array(x) for x in (key, digest, doc, text_id, first, n.astype(np.int32), lead.astype(np.int32))],
+                    ["key", "digest", "doc_id", "text_id", "first", "n", "lead"],
                 )
 
     # Counts are stored before they are joined: Spark splits a busy key only if both sides come straight from a shuffle.
-    again = stored(able.mapInArrow(keys, "key long").groupBy("key").count().where("count > 1").select("key"), "repeats")
-    found = able.mapInArrow(strings, "key long, digest long, doc_id long, first long, n int, lead int")
+    again = stored(able.select("text").mapInArrow(keys, "key long").groupBy("key").count().where("count > 1").select("key"), "repeats")
+    found = able.mapInArrow(strings, "key long, digest long, doc_id long, text_id int, first long, n int, lead int")
     members = stored(found.join(again, "key"), "repeats")
 
     kinds = members.groupBy("key", "digest").agg(
-        F.min(F.struct("doc_id", "first")).alias("one"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("lead").alias("lead")
+        F.min(F.struct("doc_id", "text_id", "first")).alias("one"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("lead").alias("lead")
     )
     kinds = stored(kinds, "repeats")
     counted = kinds.join(stored(kinds.groupBy("key").agg(F.count("*").alias("kinds")), "repeats"), "key")
     earliest = F.col("one.doc_id") if windows.earlier else F.lit(ANYWHERE)
     copied = F.col("kinds") == 1 if windows.earlier else F.col("copies") > 1
     whole = counted.where(copied).select("key", "digest", F.lit(0).alias("at"), "n", earliest.alias("earliest"))
-    wanted = counted.where("kinds > 1").groupBy(F.col("one.doc_id").alias("doc_id")).agg(
+    wanted = counted.where("kinds > 1").groupBy("one.doc_id", "one.text_id").agg(
         F.collect_list(F.struct("key", "digest", "one.first", "copies", "kinds", "lead", "n")).alias("wanted")
     )
 
@@ -126,7 +127,7 @@ def repeated_windows(docs: DataFrame, windows: Windows) -> DataFrame:
                     ["key", "digest", "doc_id", "copies", "kinds", "lead", "n", "packed"],
                 )
 
-    texts = stored(docs.join(wanted, "doc_id").mapInArrow(pack, STRINGS), "repeats")
+    texts = stored(docs.join(wanted, ["doc_id", "text_id"]).mapInArrow(pack, STRINGS), "repeats")
     size = windows.codes("a").itemsize
 
     def compare(batches):
@@ -153,7 +154,7 @@ def repeated_windows(docs: DataFrame, windows: Windows) -> DataFrame:
     spans = members.drop("n").join(runs, ["key", "digest"]).where(F.col("earliest") < F.col("doc_id"))
     start = F.col("first") + F.col("at")
     span = F.struct(start.alias("start"), (start + F.col("n") + windows.length - 1).alias("end"))
-    return spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+    return spans.groupBy("doc_id", "text_id").agg(F.collect_list(span).alias("spans"))
 
 
 def crowded_keys(strings: DataFrame, windows: Windows, size: int) -> DataFrame:

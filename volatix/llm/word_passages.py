@@ -55,9 +55,9 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     doc_id do not count as repeats of each other.
     """
     windows = Windows(length, 6, codes, codes, earliest_documents(length), earlier=True)
-    found = repeated_windows(docs, windows).select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"))
+    found = repeated_windows(docs, windows).select(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"), F.col("spans").alias("_spans"))
     kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    joined = docs.select(*kept).join(found, docs["doc_id"] == found["_doc"], "left").drop("_doc")
+    joined = docs.select(*kept).join(found, (docs["doc_id"] == found["_doc"]) & (F.hash(docs["text"]) == found["_text"]), "left").drop("_doc", "_text")
     schema = T.StructType([docs.schema[c] for c in kept]).add("n_words", "long").add("n_removed", "long")
 
     def cut(batches):
