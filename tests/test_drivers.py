@@ -22,6 +22,12 @@ def test_a_shuffle_uses_every_value_once(spark):
     assert sorted(map(tuple, again), key=str) == sorted(map(tuple, made), key=str)
 
 
+def test_copies_are_not_broadcast(spark):
+    made = drivers.shuffled(spark.createDataFrame([("A", 1.0), ("B", 2.0)], "symbol string, a double"), ["a"], 10, seed=1)
+    assert "BroadcastHashJoin" not in made._jdf.queryExecution().executedPlan().toString()
+    assert made.count() == 22
+
+
 def test_drivers_of_the_risk_models(spark, out_dir):
     settings = risk.Settings(n_trees=10)
     rows = drivers.risk_drivers(spark, sf_dir("sf0.01"), out_dir, settings).collect()

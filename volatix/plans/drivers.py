@@ -28,7 +28,8 @@ def shuffled(rows: DataFrame, columns: list[str], times: int, seed: int) -> Data
     placed = copies.withColumn("_place", F.row_number().over(in_turn.orderBy("symbol")))
     drawn = F.row_number().over(in_turn.orderBy(F.xxhash64(F.lit(seed), "turn", "symbol"), "symbol"))
     given = copies.select("turn", drawn.alias("_place"), F.get("_values", "shuffled").alias("_given"))
-    dealt = placed.join(given, ["turn", "_place"])
+    # Spark takes the copies for as small as ``rows``, and would gather them in one place to send them to all tasks.
+    dealt = placed.join(given.hint("merge"), ["turn", "_place"])
     own = {c: F.when(F.col("shuffled") == i, F.col("_given")).otherwise(F.col(c)) for i, c in enumerate(columns)}
     return dealt.withColumns(own).drop("_values", "_place", "_given")
 
