@@ -53,3 +53,9 @@ def test_one_file_in_many_splits_keeps_its_order(spark, tmp_path, small_splits):
         found.setdefault(r["_file"][-5:], []).append((r["_row"], [r["k"], r["text"], str(r["i"])], r["_problem"]))
     assert found == {"a.csv": [(i, r, None) for i, r in enumerate(rows)], "b.csv": [(i, r, None) for i, r in enumerate(rows[:5])]}
     assert numbered_records(spark, str(tmp_path / "c.csv")).count() == 1
+
+
+def test_files_are_read_once_however_often_their_rows_are_used(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("symbol,value\nAB,1\nCD,error\n")
+    good = set_aside(read_csv_rows(spark, str(tmp_path / "a.csv"), T.StructType.fromDDL("symbol string, value double")), str(tmp_path / "aside"))
+    assert all(file.endswith(".parquet") for file in good.inputFiles()) and good.count() == 1

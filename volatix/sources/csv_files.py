@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from volatix.session import fresh_dir
+from volatix.sources.sinks import write_table
+
 # How a missing number or time may be written.
 MISSING = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -123,6 +126,12 @@ def read_csv_rows(
 
 
 def set_aside(rows: DataFrame, path: str) -> DataFrame:
-    """Writes the unreadable rows of ``read_csv_rows`` as text with their place and reason; returns the others."""
-    rows.where(F.col(PROBLEM).isNotNull()).select(FILE, ROW, PROBLEM, RECORD).write.mode("overwrite").parquet(path)
-    return rows.where(F.col(PROBLEM).isNull()).drop(PROBLEM, RECORD)
+    """Writes the unreadable rows of ``read_csv_rows`` as text with their place and reason; returns the others.
+
+    All rows are stored first, so the files are read and parsed once, however
+    often the result is used.
+    """
+    record = F.when(F.col(PROBLEM).isNotNull(), F.col(RECORD)).alias(RECORD)
+    stored = write_table(rows.select(*[c for c in rows.columns if c != RECORD], record), fresh_dir(rows.sparkSession, "csv_rows"))
+    write_table(stored.where(F.col(PROBLEM).isNotNull()).select(FILE, ROW, PROBLEM, RECORD), path)
+    return stored.where(F.col(PROBLEM).isNull()).drop(PROBLEM, RECORD)
