@@ -109,3 +109,10 @@ def test_slices_hold_equal_numbers_of_rows_however_times_are_bunched(spark):
     got = rolling_by_asset(rows, hot_rows=target).select("seq", "rolling_std")
     want = _plain(rows, ["symbol"], ["obs_ts", "seq"]).select("seq", "expected")
     assert got.join(want, "seq").where("abs(rolling_std - expected) < 1e-9 or rolling_std is null and expected is null").count() == n
+
+
+def test_rows_are_shuffled_once_and_slices_of_hot_assets_are_not_joined_by_shuffles(spark):
+    history = _history(spark, {"HOT": [float(i) for i in range(300)], "COLD": [1.0] * 20})
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert plan(rolling_by_asset(history)).count("Exchange hashpartitioning") == 1
+    assert "SortMergeJoin" not in plan(rolling_by_asset(history, hot_rows=50))

@@ -11,7 +11,8 @@ chunk in the global order. The halo is found without a global sort. Every
 chunk contributes its last N-1 rows ("tails") to a small table; ranking that
 table shows, for each chunk, which N-1 tail rows come right before it, and an
 equi-join on the rank attaches them. The tail table has at most
-``(N-1) x chunks`` rows, whatever the data size.
+``(N-1) x chunks`` rows, whatever the data size. Keys that lie in one chunk have
+no tails, so the rows themselves are shuffled and sorted once.
 """
 
 from __future__ import annotations
@@ -44,10 +45,7 @@ def time_chunks(
     crowded time is divided by ``tie_col``, a whole number. Rows alike in both
     stay together, and rows with a null key are in chunk 0. Counts are combined
     before the shuffle, and the driver gets a few for each ``target_rows`` rows
-    of a hot key.
-
-    With hot keys, the rows leave partitioned by key and slice: a shuffled join
-    leaves them by key alone, and later windows would keep a hot key in one task.
+    of a hot key. These few are broadcast, so the rows are not shuffled here.
     """
     by_cell = [*key_cols, _CELL]
     time = F.unix_micros(F.col(ts_col)) if isinstance(df.schema[ts_col].dataType, T.TimestampType) else F.col(ts_col).cast("long")
@@ -62,7 +60,7 @@ def time_chunks(
     def side_table(values: list[tuple], columns: str) -> DataFrame:
         keys = T.StructType([df.schema[c] for c in key_cols])
         fields = [*keys, *T.StructType.fromDDL(f"{_CELL} long, {columns}")]
-        return df.sparkSession.createDataFrame(values, T.StructType(fields))
+        return F.broadcast(df.sparkSession.createDataFrame(values, T.StructType(fields)))
 
     crowded, cells, next_cell = counts(rows).where(F.col("n") > target_rows).collect(), [], 1
     if not crowded:
@@ -89,7 +87,7 @@ def time_chunks(
         chunks.append((*key, cell[_CELL], before[key] // target_rows))
         before[key] += cell["n"]
     sliced = rows.join(side_table(chunks, f"{CHUNK} long"), by_cell, "left").withColumn(CHUNK, F.coalesce(CHUNK, F.lit(0)))
-    return sliced.select(*df.columns, CHUNK).repartition(*key_cols, CHUNK)
+    return sliced.select(*df.columns, CHUNK)
 
 
 def sequence_chunks(df: DataFrame, seq_col: str, chunk_size: int = 1 << 22) -> DataFrame:
@@ -139,6 +137,7 @@ def rolling_stddev(
     width: int = 10,
     std_col: str = "rolling_std",
     rows_col: str = "window_rows",
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Per row: population deviation of the row and the ``width - 1`` before it.
 
@@ -146,11 +145,19 @@ def rolling_stddev(
     non-decreasing along ``order_cols`` within each partition. ``rows_col`` is
     the number of rows in the window; ``std_col`` is null unless the window
     holds ``width`` rows with non-null values. The output keeps ``_chunk``.
+    Chunks are dealt out over ``n_tasks`` tasks, by default as many as Spark takes.
     """
-    payload = [c for c in df.columns if c not in (*partition_cols, CHUNK)]
-    halo = _halo_rows(df, partition_cols, order_cols, payload, width).withColumn(_HALO, F.lit(True))
-    rows = df.withColumn(_HALO, F.lit(False)).unionByName(halo)
+    payload = list(dict.fromkeys([*order_cols, value_col]))
     keys = [*partition_cols, CHUNK]
+    cut = df
+    if partition_cols:
+        # Only the few keys that are cut have later chunks. Without any, Spark drops this branch.
+        several = df.where(F.col(CHUNK) > 0).select(*partition_cols).distinct()
+        cut = df.join(F.broadcast(several), list(partition_cols), "left_semi")
+    halo = _halo_rows(cut, partition_cols, order_cols, payload, width).withColumn(_HALO, F.lit(True))
+    rows = df.withColumn(_HALO, F.lit(False)).unionByName(halo, allowMissingColumns=True)
+    if n_tasks:
+        rows = rows.repartition(n_tasks, *keys)
     frame = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(-(width - 1), 0)
     value = F.col(value_col)
     full: Column = F.count(value).over(frame) == F.lit(width)
