@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
 from volatix.operators.rolling import time_chunks, rolling_stddev, sequence_chunks
-from volatix.plans.history import profile_history, rolling_by_asset
+from volatix.plans.history import profile_history, rolling_by_asset, seq_chunks
 from volatix.sources.readers import read_history, read_history_raw
 
 BASE = dt.datetime(2024, 1, 1)
@@ -116,3 +116,8 @@ def test_rows_are_shuffled_once_and_slices_of_hot_assets_are_not_joined_by_shuff
     plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
     assert plan(rolling_by_asset(history)).count("Exchange hashpartitioning") == 1
     assert "SortMergeJoin" not in plan(rolling_by_asset(history, hot_rows=50))
+
+
+def test_chunks_of_the_whole_feed_stop_growing_with_it(spark):
+    width, chunks = seq_chunks(spark.range(100_000).withColumnRenamed("id", "seq"), per_core=1, most_rows=2_000)
+    assert (width, chunks) == (2_000, 50)

@@ -90,15 +90,16 @@ def profile_history(history: DataFrame, hot_rows: int = HOT_ASSET_ROWS) -> DataF
     return profile_from_rolled(rolling_by_asset(history, hot_rows=hot_rows))
 
 
-def seq_chunk_size(history: DataFrame, per_core: int = 4) -> int:
-    """Chunk width for a whole-feed order on seq: about ``per_core`` chunks per
-    core, clamped so a chunk stays between 4,096 and 16M sequence numbers."""
-    row = history.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return 1 << 16
-    span = int(row["hi"]) - int(row["lo"]) + 1
+def seq_chunks(history: DataFrame, per_core: int = 4, most_rows: int = 250_000) -> tuple[int, int]:
+    """The width and number of chunks for a whole-feed order on seq: about ``per_core``
+    chunks per core of at least 4,096 rows, and more of them once these would hold over
+    ``most_rows`` rows, so that what a task has to sort does not grow with the feed."""
+    n, low, high = history.agg(F.count(F.lit(1)), F.min("seq"), F.max("seq")).first()
+    if low is None:
+        return 1 << 16, 1
     cores = history.sparkSession.sparkContext.defaultParallelism
-    return int(min(max(-(-span // (per_core * cores)), 4096), 1 << 24))
+    chunks = max(min(per_core * cores, n // 4096), -(-n // most_rows), 1)
+    return -(-(high - low + 1) // chunks), chunks
 
 
 # --------------------------------------------------------------------------
@@ -154,8 +155,8 @@ def history_profile_file_order(spark: SparkSession, data_dir: str, chunk_size: i
     The whole-feed window is cut into seq chunks with a halo, never one task.
     """
     raw = read_history_raw(spark, table_path(data_dir, HISTORY_TABLE)).select("symbol", "obs_ts", "seq", "value")
-    size = chunk_size or seq_chunk_size(raw)
-    rolled = rolling_stddev(sequence_chunks(raw, "seq", size), [], ["seq"], "value", WINDOW_ROWS)
+    size, n_tasks = (chunk_size, None) if chunk_size else seq_chunks(raw)
+    rolled = rolling_stddev(sequence_chunks(raw, "seq", size), [], ["seq"], "value", WINDOW_ROWS, n_tasks=n_tasks)
     keyed = rolled.where(F.col("symbol").isNotNull() & F.col("obs_ts").isNotNull())
     return profile_from_rolled(keyed)
 
