@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
 
 from volatix.functions.volatility import utc_month
 from volatix.plans.history import profile_from_rolled, rolling_by_asset
 from volatix.sources.buckets import BucketedTable, replacing
-from volatix.streaming.rolling_store import RollingStore
+from volatix.streaming.rolling_store import RollingStore, months_of
 from tests.conftest import normalized
 
 SCHEMA = "symbol string, obs_ts timestamp, seq long, value double"
@@ -60,3 +61,28 @@ def test_rolling_store_equals_the_whole_history_and_reads_old_rows_only_for_late
     want = rolling_by_asset(prices(spark, sum(batches, []))).select("symbol", "obs_ts", "seq", "value", "rolling_std", "window_rows")
     assert normalized(map(tuple, store.rows.read().collect())) == normalized(map(tuple, want.collect()))
     assert normalized(map(tuple, store.profile().collect())) == normalized(map(tuple, profile_from_rolled(want).collect()))
+
+
+def test_rows_that_take_work_are_worked_out_once(spark, out_dir):
+    """``within`` says where they lie; sums by month need one shuffle of the rows."""
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def slow(value):
+        seen.add(1)
+        return value
+
+    rows = prices(spark, [(f"S{i}", i, i, 1.0) for i in range(40)])
+    for name, change in (("merge", lambda table, *rest: table.merge(rest[0], replacing(["symbol", "obs_ts"]), rest[1], rest[2])), ("append", BucketedTable.append)):
+        before = seen.value
+        table = BucketedTable(spark, f"{out_dir}/{name}", SCHEMA, ["symbol"], utc_month("obs_ts"))
+        change(table, rows.withColumn("value", slow("value")), "one", rows)
+        assert table.read().count() == 40 == seen.value - before
+    plan = months_of(rows.withColumn("rolling_std", F.lit(1.0)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_first_batch_gets_no_more_buckets_than_its_rows_need(spark, out_dir):
+    table = BucketedTable(spark, out_dir, SCHEMA, ["symbol"], utc_month("obs_ts"), bucket_rows=10)
+    table.append(prices(spark, [(f"S{i}", 31 * m, i, 1.0) for i in range(20) for m in range(10)]), "one")
+    assert table.state().hashes == 1 and len(table.state().places) == 10

@@ -101,7 +101,11 @@ class BucketedTable:
 
     def _read(self, state: State, buckets: set[str] | None) -> DataFrame:
         paths = [f"{self.root}/{folder}/{bucket}" for bucket, folders in state.places.items() if buckets is None or bucket in buckets for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._nothing()
+
+    def _nothing(self) -> DataFrame:
+        # Spark knows that no row can pass, and leaves out joins and unions with it.
+        return self.spark.createDataFrame([], self.schema).where(F.lit(False))
 
     def _placed(self, rows: DataFrame, hashes: int) -> DataFrame:
         return rows.withColumns({AREA: F.coalesce(self.area, F.lit("none")), HASH: F.pmod(F.xxhash64(*self.keys), F.lit(hashes))})
@@ -130,30 +134,39 @@ class BucketedTable:
         state = self.state()
         if not state.hashes:
             state.hashes = self.fewest
-            while rows.count() > GROWTH * self.bucket_rows * state.hashes:
+            n, areas = self._placed(rows, 1).agg(F.count(F.lit(1)), F.count_distinct(AREA)).first()
+            while n > GROWTH * self.bucket_rows * state.hashes * areas:
                 state.hashes *= GROWTH
         elif state.rows > GROWTH * self.bucket_rows * max(state.hashes, len(state.places)):
             self._write(self._read(state, None), state, state.hashes * GROWTH, set(), f"layout-{state.version}")
             state = self.state()
         return state
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str) -> None:
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str, within: DataFrame | None = None) -> None:
         """Replaces the buckets of ``rows`` by ``combine(old rows of these buckets, rows)``.
 
         Rows that belong together must share ``keys`` and area. A ``batch`` that
-        was applied before is skipped.
+        was applied before is skipped. Where ``rows`` take much work, ``within``
+        gives rows that are simply read and lie in the same buckets; then the
+        others are worked out only once.
         """
-        state = self._ready(rows)
+        within = rows if within is None else within
+        state = self._ready(within)
         if batch not in state.batches:
-            touched = self._touched(rows, state.hashes)
+            touched = self._touched(within, state.hashes)
             if not touched:
                 self.log.add({"version": state.version + 1, "batch": batch, "hashes": state.hashes, "folder": None, "replaced": [], "written": [], "rows": 0})
                 return
             self._write(combine(self._read(state, touched), rows), state, state.hashes, touched, batch)
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Adds ``rows`` without reading old ones; buckets in many pieces are written as one again."""
-        state = self._ready(rows)
+    def append(self, rows: DataFrame, batch: str, within: DataFrame | None = None) -> None:
+        """Adds ``rows`` without reading old ones; buckets in many pieces are written as one again.
+
+        ``within`` is as in ``merge``.
+        """
+        within = rows if within is None else within
+        state = self._ready(within)
         if batch not in state.batches:
-            worn = {b for b, folders in state.places.items() if len(folders) >= MOST_PIECES} & self._touched(rows, state.hashes)
+            worn = {b for b, folders in state.places.items() if len(folders) >= MOST_PIECES}
+            worn = worn and worn & self._touched(within, state.hashes)
             self._write(rows.unionByName(self._read(state, worn)) if worn else rows, state, state.hashes, worn, batch)

@@ -40,13 +40,14 @@ def unpacked(tails: DataFrame) -> DataFrame:
 
 def months_of(rolled: DataFrame) -> DataFrame:
     """The sums of each asset and month of ``rolled``."""
-    rows = rolled.withColumn("month", utc_month("obs_ts"))
     keys = ["symbol", "month"]
-    sums = rows.groupBy(*keys).agg(
+    newest = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in ("obs_ts", "seq")])
+    rows = rolled.withColumn("month", utc_month("obs_ts")).withColumn("_place", F.row_number().over(newest))
+    return rows.groupBy(*keys).agg(
         F.count("*").alias("n_rows"), F.count("value").alias("n_values"), F.sum("value").alias("total"), F.max("value").alias("highest"),
         F.min("value").alias("lowest"), F.count("rolling_std").alias("n_windows"), F.sum("rolling_std").alias("total_std"),
+        F.array_sort(F.collect_list(F.when(F.col("_place") <= TAIL, F.struct(*POINT)))).alias("tail"),
     )
-    return sums.join(last_rows(rows, keys), keys)
 
 
 class RollingStore:
@@ -71,8 +72,8 @@ class RollingStore:
         month = {"month": utc_month("obs_ts")}
         self.rows.append(new, f"{name}-new")
         self.rows.merge(late, replacing(["symbol", "month"], month), f"{name}-late")
-        self.months.append(months_of(new), f"{name}-new")
-        self.months.merge(months_of(late), replacing(["symbol", "month"]), f"{name}-late")
+        self.months.append(months_of(new), f"{name}-new", within=new)
+        self.months.merge(months_of(late), replacing(["symbol", "month"]), f"{name}-late", within=late)
         self.latest.merge(read("latest", LATEST), replacing(["symbol"]), name)
 
     def _changes(self, batch: DataFrame) -> dict[str, DataFrame]:
@@ -87,7 +88,7 @@ class RollingStore:
         known = unpacked(tails.join(first.select("symbol"), "symbol", "left_semi"))
         return {
             "new": rolled_after(batch.join(late, "symbol", "left_anti"), unpacked(behind)),
-            "late": self.spark.createDataFrame([], ROWS) if late.isEmpty() else self._repaired(batch.join(late, "symbol", "left_semi"), late),
+            "late": self._repaired(batch.join(late, "symbol", "left_semi"), late),
             "latest": last_rows(batch.unionByName(known), ["symbol"]),
         }
 
