@@ -226,11 +226,12 @@ def stream_daily_close(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prices.merge(history_versions(batch), merge_history_versions, f"stream-{batch_id}")
-        touched = batch.select("symbol", utc_date("obs_ts").alias("obs_date")).distinct()
+        days = batch.select("symbol", utc_date("obs_ts").alias("obs_date"))
+        touched = days.distinct()
         known = prices.read_touched(batch).withColumn("obs_date", utc_date("obs_ts")).join(touched, day, "left_semi")
         # A day whose only price was withdrawn has no row any more, so touched days go first.
         renewed = lambda old, rows: old.join(touched, day, "left_anti").unionByName(rows)
-        closes.merge(daily_closes(known), renewed, f"stream-{batch_id}")
+        closes.merge(daily_closes(known), renewed, f"stream-{batch_id}", within=days)
 
     run_to_end(source, f"{root}/_checkpoint", handle)
     return closes.read()
