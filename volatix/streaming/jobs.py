@@ -50,6 +50,7 @@ from volatix.plans.snapshot import LABEL_COLUMNS, VOLATILITY_LABELS_SQL, with_vo
 from volatix.session import job_dir
 from volatix.sources.buckets import BucketedTable, replacing
 from volatix.sources.readers import HISTORY_TABLE, SNAPSHOT_TABLE
+from volatix.sources.sinks import write_table
 from volatix.sources.schemas import (
     CATEGORY_COLUMNS,
     HISTORY_SCHEMA,
@@ -274,7 +275,9 @@ def stream_daily_stats_on_time(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.select(DAILY_STATS_SCHEMA.names), replacing(["symbol", "obs_date"]), f"stream-{batch_id}")
+        # Stored first: each look at ``batch`` would run the aggregation again.
+        changes = write_table(batch.select(DAILY_STATS_SCHEMA.names), f"{root}/changes/batch={batch_id}")
+        table.merge(changes, replacing(["symbol", "obs_date"]), f"stream-{batch_id}")
 
     writer = (
         stats.writeStream.outputMode("update")
