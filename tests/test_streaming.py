@@ -126,3 +126,10 @@ def test_interrupted_merge_is_rerun_cleanly(spark, out_dir, monkeypatch):
     got = maintenance.merge_history_increment(spark, source, out_dir=f"{out_dir}/h")
     want = history.dedupe_price_history(spark, source)
     assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_streamed_statistics_are_merged_from_what_was_stored(spark, out_dir, monkeypatch):
+    merged, merge = [], buckets.BucketedTable.merge
+    monkeypatch.setattr(buckets.BucketedTable, "merge", lambda table, rows, *rest, **more: merged.append(rows.inputFiles()) or merge(table, rows, *rest, **more))
+    assert jobs.stream_daily_stats_on_time(spark, sf_dir("sf0.001"), out_dir).count() > 0
+    assert merged and all(files and all("/changes/" in file for file in files) for files in merged)
