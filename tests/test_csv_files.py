@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from volatix.plans.history import profile_price_file
 from volatix.sources.csv_files import MISSING, numbered_records, read_csv_rows, set_aside
 
 PRICES = "symbol string, value double, n long, at timestamp"
@@ -59,3 +60,15 @@ def test_files_are_read_once_however_often_their_rows_are_used(spark, tmp_path):
     (tmp_path / "a.csv").write_text("symbol,value\nAB,1\nCD,error\n")
     good = set_aside(read_csv_rows(spark, str(tmp_path / "a.csv"), T.StructType.fromDDL("symbol string, value double")), str(tmp_path / "aside"))
     assert all(file.endswith(".parquet") for file in good.inputFiles()) and good.count() == 1
+
+
+def test_prices_of_one_file_are_not_sent_to_one_task(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("symbol,value\n" + "AB,1\nCD,2\n" * 20)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        profile = profile_price_file(spark, str(tmp_path / "a.csv"), str(tmp_path / "out"))
+        assert "SortMergeJoin" not in profile._jdf.queryExecution().executedPlan().toString()
+        assert [(r["symbol"], r["n_rows"]) for r in profile.orderBy("symbol").collect()] == [("AB", 20), ("CD", 20)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -174,7 +174,8 @@ def profile_price_file(spark: SparkSession, path: str, out_dir: str | None = Non
     files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("_rows").over(files), F.lit(0)).alias("_before")
     starts = lines.groupBy("_file").agg((F.max("_row") + 1).alias("_rows")).select("_file", before)
-    ordered = lines.join(starts, "_file").select("symbol", "value", (F.col("_before") + F.col("_row")).alias("line"))
+    # One row for each file. Without a broadcast, all lines of a file would go to one task.
+    ordered = lines.join(F.broadcast(starts), "_file").select("symbol", "value", (F.col("_before") + F.col("_row")).alias("line"))
     rolled = rolling_stddev(time_chunks(ordered, ["symbol"], "line", hot_rows), ["symbol"], ["line"], "value", WINDOW_ROWS)
     return profile_from_rolled(rolled, n_rows=True)
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from volatix.session import fresh_dir
+from volatix.session import checkpoint_dir, fresh_dir
 from volatix.sources.sinks import write_table
 
 # How a missing number or time may be written.
@@ -33,7 +33,7 @@ _OPTIONS = {
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1",
 }
 _SPLIT = "split long, lines long, ends long, quotes long"
-_LINE = f"{FILE} string, {ROW} long, line long, text string, whole boolean"
+_LINE = f"split long, {ROW} long, line long, text string, whole boolean"
 
 
 def _split_runs(batches, columns: Sequence[str]):
@@ -71,14 +71,17 @@ def numbered_records(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in row], ["split", "lines", "ends", "quotes"])
 
     counted = lines.select("split", marks).mapInArrow(count, _SPLIT).groupBy("split").agg(*[F.sum(c).alias(c) for c in ("lines", "ends", "quotes")])
-    splits = lines.groupBy("split").agg(F.first(FILE).alias("file"), F.first("start").alias("start"))
-    before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.select("split", FILE, "start").distinct()
+    before = Window.partitionBy(FILE).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     total = lambda column: F.coalesce(F.sum(column).over(before), F.lit(0))
     placed = counted.join(splits, "split").withColumn("inside", total("quotes") % 2)
     # A split that starts inside a quoted text has its record ends where it would otherwise have none.
     placed = placed.withColumn("records", F.when(F.col("inside") == 0, F.col("ends")).otherwise(F.col("lines") - F.col("ends")))
-    # One row of four numbers for each split of the input: a few dozen bytes for about 128 MB.
-    places = F.broadcast(placed.select("split", "inside", total("records").alias("first"), total("lines").alias("above")))
+    # One row for each split of the input: a file name and a few numbers for about 128 MB. Stored, so that lines are counted once.
+    checkpoint_dir(spark)
+    placed = placed.withColumns({"first": total("records"), "above": total("lines")}).checkpoint()
+    places = placed.select("split", "inside", "first", "above")
+    files = F.broadcast(placed.select("split", FILE))
 
     def number(batches):
         for part, state in _split_runs(batches, ["quotes", "ends", "lines"]):
@@ -89,12 +92,17 @@ def numbered_records(spark: SparkSession, path: str) -> DataFrame:
             place = part["above"].to_numpy() + state["lines"] + np.arange(len(own))
             state.update(quotes=state["quotes"] + int(own.sum()), ends=int(ends[-1]), lines=state["lines"] + len(own))
             whole = ((after - own) % 2 == 0) & (after % 2 == 0)
-            yield pa.RecordBatch.from_arrays([part[FILE], pa.array(rows), pa.array(place), part["text"], pa.array(whole)], [FILE, ROW, "line", "text", "whole"])
+            yield pa.RecordBatch.from_arrays([part["split"], pa.array(rows), pa.array(place), part["text"], pa.array(whole)], ["split", ROW, "line", "text", "whole"])
 
-    numbered = lines.select("split", FILE, "text", marks).join(places, "split").mapInArrow(number, _LINE)
+    def numbered(some: DataFrame) -> DataFrame:
+        return lines.select("split", "text", marks).join(F.broadcast(some), "split").mapInArrow(number, _LINE).join(files, "split")
+
+    # Only splits with line ends inside quotation marks have records of several lines.
+    broken = numbered(places.join(placed.where("inside = 1 or ends < lines").select("split"), "split", "left_semi")).where("not whole")
     parts = F.array_sort(F.collect_list(F.struct("line", "text")))
-    joined = numbered.where("not whole").groupBy(FILE, ROW).agg(F.array_join(F.transform(parts, lambda part: part["text"]), "\n").alias("text"))
-    return numbered.where("whole").select(FILE, ROW, "text").unionByName(joined).withColumn("text", F.regexp_replace("text", "\r$", "")).where(F.trim("text") != "")
+    joined = broken.groupBy(FILE, ROW).agg(F.array_join(F.transform(parts, lambda part: part["text"]), "\n").alias("text"))
+    text = F.when(F.endswith("text", F.lit("\r")), F.regexp_replace("text", "\r$", "")).otherwise(F.col("text"))
+    return numbered(places).where("whole").select(FILE, ROW, "text").unionByName(joined).withColumn("text", text).where(F.trim("text") != "")
 
 
 def read_csv_rows(
@@ -111,7 +119,15 @@ def read_csv_rows(
     texts = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(schema))]).add(RECORD, "string")
     first = int(header)
     records = numbered_records(spark, path).where(F.col(ROW) >= first)
-    cells = records.select(FILE, ROW, "text", F.from_csv("text", texts.simpleString()[7:-1].replace(":", " "), {**_OPTIONS, "columnNameOfCorruptRecord": RECORD}).alias("cell"))
+    parsed = F.from_csv("text", texts.simpleString()[7:-1].replace(":", " "), {**_OPTIONS, "columnNameOfCorruptRecord": RECORD})
+    # Most records need no CSV parser, which takes far longer than cutting a text at its commas.
+    special = F.lit(False)
+    for mark in ('"', "\r", "\0"):
+        special |= F.contains("text", F.lit(mark))
+    records = records.withColumn("parts", F.when(~special, F.split("text", ",")))
+    part = [F.get("parts", F.lit(i)) for i in range(len(schema))]
+    cut = F.struct(*[F.when(p != "", p).alias(f"c{i}") for i, p in enumerate(part)], F.when(F.size("parts") != len(schema), F.col("text")).alias(RECORD))
+    cells = records.select(FILE, ROW, "text", F.when(F.col("parts").isNotNull(), cut).otherwise(parsed).alias("cell"))
     columns, faults = [], [F.when(F.col("cell")[RECORD].isNotNull(), F.lit(f"not {len(schema)} fields"))]
     for i, field in enumerate(schema):
         cell: Column = F.col("cell")[f"c{i}"]
