@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
+from volatix.operators import rolling
 from volatix.operators.rolling import time_chunks, rolling_stddev, sequence_chunks
 from volatix.plans.history import profile_history, rolling_by_asset, seq_chunks
 from volatix.sources.readers import read_history, read_history_raw
@@ -121,3 +122,13 @@ def test_rows_are_shuffled_once_and_slices_of_hot_assets_are_not_joined_by_shuff
 def test_chunks_of_the_whole_feed_stop_growing_with_it(spark):
     width, chunks = seq_chunks(spark.range(100_000).withColumnRenamed("id", "seq"), per_core=1, most_rows=2_000)
     assert (width, chunks) == (2_000, 50)
+
+
+def test_more_rows_are_sorted_in_more_tasks_not_in_larger_ones(spark, monkeypatch):
+    history = _history(spark, {f"S{i}": [float(i)] * 20 for i in range(50)})
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" not in plan(rolling_by_asset(history))
+    monkeypatch.setattr(rolling, "TASK_ROWS", 4)
+    rolled = rolling_by_asset(history)
+    assert "250), REPARTITION_BY_NUM" in plan(rolled) and plan(rolled).count("Exchange hashpartitioning") == 1
+    assert rolled.where("rolling_std = 0").count() == 50 * 11

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CHUNK = "_chunk"
+TASK_ROWS = 1_000_000
 _HALO = "_halo"
 _TIME, _TIE, _CELL = "_time", "_tie", "_cell"
 
@@ -47,6 +48,22 @@ def time_chunks(
     before the shuffle, and the driver gets a few for each ``target_rows`` rows
     of a hot key. These few are broadcast, so the rows are not shuffled here.
     """
+    return chunks_and_tasks(df, key_cols, ts_col, target_rows, tie_col)[0]
+
+
+def chunks_and_tasks(
+    df: DataFrame,
+    key_cols: Sequence[str],
+    ts_col: str,
+    target_rows: int = 1_000_000,
+    tie_col: str | None = None,
+) -> tuple[DataFrame, int | None]:
+    """``time_chunks`` and the ``n_tasks`` that ``rolling_stddev`` should use for them.
+
+    The latter is None as long as Spark's usual number of shuffle partitions keeps
+    a task at ``TASK_ROWS`` rows or fewer. More rows take more tasks, since a task
+    that cannot sort its rows in memory writes them to disk.
+    """
     by_cell = [*key_cols, _CELL]
     time = F.unix_micros(F.col(ts_col)) if isinstance(df.schema[ts_col].dataType, T.TimestampType) else F.col(ts_col).cast("long")
     order = {_TIME: time, _TIE: F.col(tie_col).cast("long") if tie_col else F.lit(0)}
@@ -55,16 +72,22 @@ def time_chunks(
     spans = [f(c).alias(f"{end}{c}") for c in order for end, f in (("low", F.min), ("high", F.max))]
 
     def counts(some: DataFrame) -> DataFrame:
-        return some.dropna(subset=list(key_cols)).groupBy(*by_cell).agg(F.count(F.lit(1)).alias("n"), *spans)
+        return some.groupBy(*by_cell).agg(F.count(F.lit(1)).alias("n"), *spans)
 
     def side_table(values: list[tuple], columns: str) -> DataFrame:
         keys = T.StructType([df.schema[c] for c in key_cols])
         fields = [*keys, *T.StructType.fromDDL(f"{_CELL} long, {columns}")]
         return F.broadcast(df.sparkSession.createDataFrame(values, T.StructType(fields)))
 
-    crowded, cells, next_cell = counts(rows).where(F.col("n") > target_rows).collect(), [], 1
+    hot = F.col("n") > target_rows
+    for c in key_cols:
+        hot &= F.col(c).isNotNull()
+    n_rows, crowded = counts(rows).agg(F.sum("n"), F.collect_list(F.when(hot, F.struct("*")))).first()
+    n_tasks = -(-(n_rows or 0) // TASK_ROWS)
+    n_tasks = n_tasks if n_tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+    cells, next_cell = [], 1
     if not crowded:
-        return df.withColumn(CHUNK, F.lit(0).cast("long"))
+        return df.withColumn(CHUNK, F.lit(0).cast("long")), n_tasks
     while crowded:
         first, splits = next_cell, []
         for cell in crowded:
@@ -87,7 +110,7 @@ def time_chunks(
         chunks.append((*key, cell[_CELL], before[key] // target_rows))
         before[key] += cell["n"]
     sliced = rows.join(side_table(chunks, f"{CHUNK} long"), by_cell, "left").withColumn(CHUNK, F.coalesce(CHUNK, F.lit(0)))
-    return sliced.select(*df.columns, CHUNK)
+    return sliced.select(*df.columns, CHUNK), n_tasks
 
 
 def sequence_chunks(df: DataFrame, seq_col: str, chunk_size: int = 1 << 22) -> DataFrame:

@@ -17,7 +17,7 @@ from volatix.functions.volatility import utc_date
 from volatix.operators.latest import latest_per_key
 from volatix.operators.positions import top_k_in_order
 from volatix.plans import sql_views as _q
-from volatix.operators.rolling import CHUNK, rolling_stddev, sequence_chunks, time_chunks
+from volatix.operators.rolling import CHUNK, chunks_and_tasks, rolling_stddev, sequence_chunks, time_chunks
 from volatix.operators.sampling import sampled_mean_stddev
 from volatix.session import run_dir, table_path
 from volatix.sources.csv_files import read_csv_rows, set_aside
@@ -55,8 +55,8 @@ def rolling_by_asset(
 ) -> DataFrame:
     """Every row with ``rolling_std`` and ``window_rows`` over the ``width``
     rows ending at it within its asset, ordered by obs_ts then seq."""
-    chunked = time_chunks(history, ["symbol"], "obs_ts", hot_rows, "seq")
-    return rolling_stddev(chunked, ["symbol"], ["obs_ts", "seq"], "value", width)
+    chunked, n_tasks = chunks_and_tasks(history, ["symbol"], "obs_ts", hot_rows, "seq")
+    return rolling_stddev(chunked, ["symbol"], ["obs_ts", "seq"], "value", width, n_tasks=n_tasks)
 
 
 def profile_from_rolled(rolled: DataFrame, std_source: str = "rolling_std", n_rows: bool = False) -> DataFrame:
@@ -176,7 +176,8 @@ def profile_price_file(spark: SparkSession, path: str, out_dir: str | None = Non
     starts = lines.groupBy("_file").agg((F.max("_row") + 1).alias("_rows")).select("_file", before)
     # One row for each file. Without a broadcast, all lines of a file would go to one task.
     ordered = lines.join(F.broadcast(starts), "_file").select("symbol", "value", (F.col("_before") + F.col("_row")).alias("line"))
-    rolled = rolling_stddev(time_chunks(ordered, ["symbol"], "line", hot_rows), ["symbol"], ["line"], "value", WINDOW_ROWS)
+    chunked, n_tasks = chunks_and_tasks(ordered, ["symbol"], "line", hot_rows)
+    rolled = rolling_stddev(chunked, ["symbol"], ["line"], "value", WINDOW_ROWS, n_tasks=n_tasks)
     return profile_from_rolled(rolled, n_rows=True)
 
 
