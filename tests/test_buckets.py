@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from volatix.functions.volatility import utc_month
+from volatix.operators import rolling
 from volatix.plans.history import profile_from_rolled, rolling_by_asset
 from volatix.sources.buckets import BucketedTable, replacing
 from volatix.streaming.rolling_store import RollingStore, months_of
@@ -82,6 +83,15 @@ def test_rows_that_take_work_are_worked_out_once(spark, out_dir):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_sums_by_month_take_more_tasks_when_there_are_more_rows(spark, monkeypatch):
+    rows = prices(spark, [(f"S{i}", 2 * d, d, 1.0) for i in range(20) for d in range(20)]).withColumn("rolling_std", F.lit(1.0))
+    monkeypatch.setattr(rolling, "TASK_ROWS", 10)
+    months = months_of(rows)
+    plan = months._jdf.queryExecution().executedPlan().toString()
+    assert "40), REPARTITION_BY_NUM" in plan and plan.count("Exchange hashpartitioning") == 1
+    assert sorted(tuple(r) for r in months.groupBy("month", "n_rows").count().collect()) == [("2024-01", 16, 20), ("2024-02", 4, 20)]
+
+
 def test_a_first_batch_gets_no_more_buckets_than_its_rows_need(spark, out_dir):
     table = BucketedTable(spark, out_dir, SCHEMA, ["symbol"], utc_month("obs_ts"), bucket_rows=10)
     table.append(prices(spark, [(f"S{i}", 31 * m, i, 1.0) for i in range(20) for m in range(10)]), "one")

@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,17 @@ _HALO = "_halo"
 _TIME, _TIE, _CELL = "_time", "_tie", "_cell"
 
 
+def tasks_to_sort(spark: SparkSession, n_rows: int) -> int | None:
+    """The number of tasks that should sort ``n_rows`` rows.
+
+    It is None as long as Spark's usual number of shuffle partitions keeps a
+    task at ``TASK_ROWS`` rows or fewer. More rows take more tasks, since a task
+    that cannot sort its rows in memory writes them to disk.
+    """
+    n_tasks = -(-n_rows // TASK_ROWS)
+    return n_tasks if n_tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def time_chunks(
     df: DataFrame,
     key_cols: Sequence[str],
@@ -58,12 +69,7 @@ def chunks_and_tasks(
     target_rows: int = 1_000_000,
     tie_col: str | None = None,
 ) -> tuple[DataFrame, int | None]:
-    """``time_chunks`` and the ``n_tasks`` that ``rolling_stddev`` should use for them.
-
-    The latter is None as long as Spark's usual number of shuffle partitions keeps
-    a task at ``TASK_ROWS`` rows or fewer. More rows take more tasks, since a task
-    that cannot sort its rows in memory writes them to disk.
-    """
+    """``time_chunks`` and the ``n_tasks`` that ``rolling_stddev`` should use for them (see ``tasks_to_sort``)."""
     by_cell = [*key_cols, _CELL]
     time = F.unix_micros(F.col(ts_col)) if isinstance(df.schema[ts_col].dataType, T.TimestampType) else F.col(ts_col).cast("long")
     order = {_TIME: time, _TIE: F.col(tie_col).cast("long") if tie_col else F.lit(0)}
@@ -83,8 +89,7 @@ def chunks_and_tasks(
     for c in key_cols:
         hot &= F.col(c).isNotNull()
     n_rows, crowded = counts(rows).agg(F.sum("n"), F.collect_list(F.when(hot, F.struct("*")))).first()
-    n_tasks = -(-(n_rows or 0) // TASK_ROWS)
-    n_tasks = n_tasks if n_tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+    n_tasks = tasks_to_sort(df.sparkSession, n_rows or 0)
     cells, next_cell = [], 1
     if not crowded:
         return df.withColumn(CHUNK, F.lit(0).cast("long")), n_tasks

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from volatix.functions.volatility import utc_month
+from volatix.operators.rolling import tasks_to_sort
 from volatix.plans.history import WINDOW_ROWS, rolling_by_asset, with_relative_measures
 from volatix.sources.buckets import BucketedTable, Log, replacing
 
@@ -42,8 +43,11 @@ def months_of(rolled: DataFrame) -> DataFrame:
     """The sums of each asset and month of ``rolled``."""
     keys = ["symbol", "month"]
     newest = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in ("obs_ts", "seq")])
-    rows = rolled.withColumn("month", utc_month("obs_ts")).withColumn("_place", F.row_number().over(newest))
-    return rows.groupBy(*keys).agg(
+    rows = rolled.withColumn("month", utc_month("obs_ts"))
+    n_tasks = tasks_to_sort(rolled.sparkSession, rolled.count())
+    if n_tasks:
+        rows = rows.repartition(n_tasks, *keys)
+    return rows.withColumn("_place", F.row_number().over(newest)).groupBy(*keys).agg(
         F.count("*").alias("n_rows"), F.count("value").alias("n_values"), F.sum("value").alias("total"), F.max("value").alias("highest"),
         F.min("value").alias("lowest"), F.count("rolling_std").alias("n_windows"), F.sum("rolling_std").alias("total_std"),
         F.array_sort(F.collect_list(F.when(F.col("_place") <= TAIL, F.struct(*POINT)))).alias("tail"),
